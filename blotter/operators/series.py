@@ -205,7 +205,8 @@ def resample(series: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
         spine = bounds.select(*k, F.explode(F.sequence("lo", "hi", step)).alias(name))
     else:
         firsts = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), step)
-        spine = bounds.select(*k, F.last_day(F.explode(firsts)).alias(name))
+        spine = bounds.select(*k, F.transform(firsts, F.last_day).alias("_ends")) \
+            .select(*k, F.explode("_ends").alias(name))
     return spine.join(means, k + [name], "left")
 
 
