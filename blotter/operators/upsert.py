@@ -1,0 +1,70 @@
+"""Keeping a current table of records up to date from batches of revisions.
+
+The current table holds one row per record id, partitioned into hash buckets
+of the id.  Merging a batch rewrites only the buckets the batch touches:
+
+1. the batch is reduced to the latest version per id;
+2. the touched buckets of the current table are read (partition pruning) and
+   merged with it, again keeping the latest version per id;
+3. the merged buckets are written to a staging folder named after the batch,
+   so a stopped run resumes from the staged result instead of a half-replaced
+   table;
+4. the staged buckets replace their partitions with a dynamic partition
+   overwrite, and the batch is recorded as applied.
+
+"Latest" is decided by the parsed version time, so replaying a batch, or
+receiving an older version late, never lets an older version win.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.operators.cleaning import latest_versions
+from blotter.sources.files import _fs, path_exists, write_parquet_replacing
+
+BUCKET_COL = "_bucket"
+
+
+def _bucketed(df: DataFrame, buckets: int, id_col: str) -> DataFrame:
+    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int"))
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current table without its bucket column."""
+    return spark.read.parquet(table_path).drop(BUCKET_COL)
+
+
+def create_current(base: DataFrame, table_path: str, buckets: int = 64,
+                   id_col: str = "id", version_col: str = "updated_on") -> None:
+    """Initialise the current table from a base export (latest version per id)."""
+    latest = latest_versions(base, id_col, version_col)
+    write_parquet_replacing(_bucketed(latest, buckets, id_col), table_path,
+                            partition_by=[BUCKET_COL])
+
+
+def merge_batch(batch: DataFrame, table_path: str, batch_id: str, buckets: int = 64,
+                id_col: str = "id", version_col: str = "updated_on") -> bool:
+    """Merge ``batch`` into the current table; returns False when already applied."""
+    spark = batch.sparkSession
+    applied = f"{table_path}/_applied/{batch_id}"
+    if path_exists(spark, applied):
+        return False
+    stage = f"{table_path}.stages/{batch_id}"
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
+        cols = [c for c in spark.read.parquet(table_path).columns if c != BUCKET_COL]
+        incoming = _bucketed(latest_versions(batch.select(*cols), id_col, version_col),
+                             buckets, id_col)
+        touched = incoming.select(BUCKET_COL).distinct()
+        current = spark.read.parquet(table_path).join(touched, BUCKET_COL, "left_semi")
+        merged = latest_versions(current.drop(BUCKET_COL).unionByName(incoming.drop(BUCKET_COL)),
+                                 id_col, version_col)
+        _bucketed(merged, buckets, id_col).write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COL).parquet(table_path))
+    fs, jpath = _fs(spark, applied)
+    fs.create(jpath, True).close()
+    fs.delete(_fs(spark, stage)[1], True)
+    return True
