@@ -83,18 +83,22 @@ def incident_refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Run (or resume) the whole refresh; returns the written daily feature table.
 
     ``stop_after`` ends the run after the named stage, as a scheduler's
-    time-boxed slot would; the next call carries on from there.
+    time-boxed slot would; the next call carries on from there, and the
+    output of the last finished stage is returned meanwhile.
     """
     out = out_dir or job_output_dir(spark, tables_dir, "incident_refresh_run")
+    last = None
     for name in STAGES:
         marker = f"{out}/_stages/{name}.done"
         if not path_exists(spark, marker):
             _stage(spark, name, tables_dir, out)
             fs, jpath = _fs(spark, marker)
             fs.create(jpath, True).close()
+        last = name
         if name == stop_after:
             break
-    return spark.read.parquet(f"{out}/daily_feature_table")
+    finished = STAGES.index(last) >= STAGES.index("daily_feature_table")
+    return spark.read.parquet(f"{out}/{'daily_feature_table' if finished else last}")
 
 
 def completed_stages(spark: SparkSession, out_dir: str) -> list[str]:
