@@ -146,20 +146,18 @@ def final_calendar_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_model_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three regressors trained on the seeded 80 percent, scored on the rest, saved."""
-    split = split_table(spark, tables_dir).cache()
+    split = split_table(spark, tables_dir)
     test = split.where(F.col("part") == "test")
     counts = split.groupBy().agg(F.count_if(F.col("part") == "train").alias("n_train"),
                                  F.count_if(F.col("part") == "test").alias("n_test")).first()
-    out = None
+    rows = []
     for name in SUITE:
         model = fitted(spark, tables_dir, name, "train")
         M.save_model(model, f"{_model_dir(spark, tables_dir)}/{name}")
-        scored = model.transform(test).withColumn("model", F.lit(name))
-        out = scored if out is None else out.unionByName(scored)
-    metrics = M.regression_metrics(out, "crime_count", keys=["model"])
-    return metrics.select("model", F.lit(counts["n_train"]).cast("bigint").alias("n_train"),
-                          F.lit(counts["n_test"]).cast("bigint").alias("n_test"),
-                          "r2", "mae", "rmse")
+        m = M.regression_metrics(model.transform(test), "crime_count").first()
+        rows.append((name, counts["n_train"], counts["n_test"], m["r2"], m["mae"], m["rmse"]))
+    return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, "
+                                       "r2 double, mae double, rmse double")
 
 
 def _all_models(spark: SparkSession, tables_dir: str) -> dict:
@@ -196,37 +194,28 @@ def dashboard_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Models are loaded by name from the model folder (fitted and saved first
     when missing).  A model that fails to load or score gets a row with its
-    error and NULL metrics; the others carry on.
+    error and NULL metrics; the others carry on.  Each model's metrics are one
+    aggregate over the scored days, so only four small rows reach the driver.
     """
     folder = _model_dir(spark, tables_dir)
-    table = _features(spark, tables_dir).cache()
-    names = list(SUITE) + ["final"]
+    table = _features(spark, tables_dir)
     for name, model in _all_models(spark, tables_dir).items():
         M.save_model(model, f"{folder}/{name}")
-    scored, errors = None, []
-    for name in names:
+    rows = []
+    for name in list(SUITE) + ["final"]:
         try:
             model = M.load_model(f"{folder}/{name}")
-            part = model.transform(table).select(F.lit(name).alias("model"), "crime_count",
-                                                 "prediction")
-            part = part.cache()
-            part.count()
-        except Exception as exc:  # reported as an error row
-            errors.append((name, f"{type(exc).__name__}: {exc}"[:1000]))
-            continue
-        scored = part if scored is None else scored.unionByName(part)
-    metrics = M.regression_metrics(scored, "crime_count", keys=["model"]).select(
-        "model", F.round("r2", 3).alias("r2"), F.round("mae", 2).alias("mae"),
-        F.round("rmse", 2).alias("rmse"))
-    ranked = metrics.withColumn(
-        "rank", F.rank().over(series.Window.orderBy(F.col("rmse").asc())).cast("int")) \
-        .withColumn("error", F.lit(None).cast("string"))
-    if errors:
-        failed = spark.createDataFrame(
-            [(n, None, None, None, None, e) for n, e in errors],
-            "model string, r2 double, mae double, rmse double, rank int, error string")
-        ranked = ranked.unionByName(failed)
-    return ranked
+            m = M.regression_metrics(model.transform(table), "crime_count").first()
+            rows.append((name, m["r2"], m["mae"], m["rmse"], None))
+        except Exception as exc:  # reported as an error row, the other models carry on
+            rows.append((name, None, None, None, f"{type(exc).__name__}: {exc}"[:1000]))
+    metrics = spark.createDataFrame(rows, "model string, r2 double, mae double, rmse double, "
+                                          "error string")
+    rounded = metrics.select("model", F.round("r2", 3).alias("r2"), F.round("mae", 2).alias("mae"),
+                             F.round("rmse", 2).alias("rmse"), "error")
+    rank = F.when(F.col("rmse").isNotNull(),
+                  F.rank().over(series.Window.orderBy(F.col("rmse").asc_nulls_last())))
+    return rounded.select("model", "r2", "mae", "rmse", rank.cast("int").alias("rank"), "error")
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,17 +249,22 @@ def lag_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three regressors on the earliest 80 percent of the lag table, scored on the rest."""
     table = lag_feature_table(spark, tables_dir)
     M.require_columns(table, M.LAG_FEATURES, M.LAG_LABEL)
-    split = series.chronological_split(table, (), "date").cache()
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
-    n_train, n_test = train.count(), test.count()
-    folder = _model_dir(spark, tables_dir)
-    out = None
-    for name in SUITE:
-        model = _pipeline(name, M.LAG_FEATURES, M.LAG_LABEL, train).fit(train)
-        M.save_model(model, f"{folder}/lag/{name}")
-        scored = model.transform(test).withColumn("model", F.lit(name))
-        out = scored if out is None else out.unionByName(scored)
-    metrics = M.regression_metrics(out, M.LAG_LABEL, keys=["model"])
-    return metrics.select("model", F.lit(n_train).cast("bigint").alias("n_train"),
-                          F.lit(n_test).cast("bigint").alias("n_test"), "mae", "rmse")
+    # The lag table comes out of one date-ordered window (a single partition);
+    # spread it over the cores before the iterative tree training reads it.
+    split = series.chronological_split(table, (), "date") \
+        .repartition(spark.sparkContext.defaultParallelism).cache()
+    try:
+        train = split.where(F.col("part") == "train")
+        test = split.where(F.col("part") == "test")
+        n_train, n_test = train.count(), test.count()
+        folder = _model_dir(spark, tables_dir)
+        rows = []
+        for name in SUITE:
+            model = _pipeline(name, M.LAG_FEATURES, M.LAG_LABEL, train).fit(train)
+            M.save_model(model, f"{folder}/lag/{name}")
+            m = M.regression_metrics(model.transform(test), M.LAG_LABEL).first()
+            rows.append((name, n_train, n_test, m["mae"], m["rmse"]))
+    finally:
+        split.unpersist()
+    return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, "
+                                       "mae double, rmse double")
