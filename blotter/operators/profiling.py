@@ -68,14 +68,17 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column, one pass."""
-    agg = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"c{i}")
-                   for i, c in enumerate(df.columns)])
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("approx_distinct"))
-        for i, c in enumerate(df.columns)
-    ])).alias("s")
-    return agg.select(stacked).select("s.column_name", "s.approx_distinct")
+    """HyperLogLog++ estimate of distinct non-NULL values per column, one pass.
+
+    Columns are stacked into ``(position, value)`` rows and sketched with one
+    aggregate keyed by position, so the sketch buffer does not grow with the
+    number of columns.
+    """
+    per_col = _stacked(df).groupBy("position").agg(
+        F.approx_count_distinct("v", rsd).cast("bigint").alias("approx_distinct"))
+    return (F.broadcast(_names(df)).join(per_col, "position", "left")
+            .select("column_name",
+                    F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")))
 
 
 def count_with_null(c: Column) -> Column:
@@ -140,21 +143,21 @@ def histogram(series: DataFrame, keys: Sequence[str], bins: int = 30,
     """
     k = _keys(keys)
     v = F.col(value_col).cast("bigint")
-    stats = series.groupBy(*k).agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
-    const = F.col("lo") == F.col("hi")
+    stats = series.groupBy(*k).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    const = F.col("_lo") == F.col("_hi")
     bin_of = F.when(const, F.lit(bins // 2)).otherwise(
-        F.least(F.expr(f"(({value_col} - lo) * {bins}) div (hi - lo)"), F.lit(bins - 1))
+        F.least(F.expr(f"((`{value_col}` - _lo) * {bins}) div (_hi - _lo)"), F.lit(bins - 1))
     ).cast("int")
     counts = (series.join(stats, k).groupBy(*k, bin_of.alias("bin"))
               .agg(F.count(F.lit(1)).alias("count")))
-    lo = F.when(const, F.col("lo") - 0.5).otherwise(F.col("lo").cast("double"))
-    width = F.when(const, F.lit(1.0)).otherwise((F.col("hi") - F.col("lo")).cast("double"))
-    spine = stats.select(*k, lo.alias("lo2"), width.alias("w"),
+    lo = F.when(const, F.col("_lo") - 0.5).otherwise(F.col("_lo").cast("double"))
+    width = F.when(const, F.lit(1.0)).otherwise((F.col("_hi") - F.col("_lo")).cast("double"))
+    spine = stats.select(*k, lo.alias("_lo2"), width.alias("_w"),
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (spine.join(counts, k + ["bin"], "left")
             .select(*k, "bin",
-                    (F.col("lo2") + F.col("bin") * F.col("w") / bins).alias("lower"),
-                    (F.col("lo2") + (F.col("bin") + 1) * F.col("w") / bins).alias("upper"),
+                    (F.col("_lo2") + F.col("bin") * F.col("_w") / bins).alias("lower"),
+                    (F.col("_lo2") + (F.col("bin") + 1) * F.col("_w") / bins).alias("upper"),
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
@@ -172,23 +175,25 @@ def kernel_density(series: DataFrame, keys: Sequence[str], points: int = 200, bi
     k = _keys(keys)
     v = F.col(value_col).cast("double")
     stats = (series.groupBy(*k).agg(
-        F.count(v).alias("n"), F.stddev_samp(v).alias("s"),
-        F.min(v).alias("mn"), F.max(v).alias("mx"))
-        .where((F.col("n") >= 2) & (F.col("s") > 0))
-        .withColumn("h", F.col("s") * F.pow(F.col("n"), F.lit(-0.2))))
-    distinct_vals = series.groupBy(*k, v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
-    x = F.col("mn") + F.col("i") * (F.col("mx") - F.col("mn")) / (points - 1)
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    contrib = (distinct_vals.join(stats, k).select(*k, "v", "c", "n", "h", "mn", "mx", grid)
-               .withColumn("x", x)
-               .withColumn("k", F.col("c") * F.exp(-0.5 * z * z)))
+        F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"),
+        F.min(v).alias("_mn"), F.max(v).alias("_mx"))
+        .where((F.col("_n") >= 2) & (F.col("_s") > 0))
+        .withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))))
+    distinct_vals = series.groupBy(*k, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i")
+    x = F.col("_mn") + F.col("_i") * (F.col("_mx") - F.col("_mn")) / (points - 1)
+    z = (F.col("_x") - F.col("_v")) / F.col("_h")
+    contrib = (distinct_vals.join(stats, k)
+               .select(*k, "_v", "_c", "_n", "_h", "_mn", "_mx", grid)
+               .withColumn("_x", x)
+               .withColumn("_kern", F.col("_c") * F.exp(-0.5 * z * z)))
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    dens = contrib.groupBy(*k, "i", "x", "n", "h", "mn", "mx").agg(F.sum("k").alias("ksum"))
-    density = F.col("ksum") * norm / (F.col("n") * F.col("h"))
+    dens = contrib.groupBy(*k, "_i", "_x", "_n", "_h", "_mn", "_mx").agg(
+        F.sum("_kern").alias("_ksum"))
+    density = F.col("_ksum") * norm / (F.col("_n") * F.col("_h"))
     return dens.select(
-        *k, F.col("i").cast("int").alias("i"), "x", density.alias("density"),
-        (density * F.col("n") * (F.col("mx") - F.col("mn")) / bins).alias("scaled"))
+        *k, F.col("_i").cast("int").alias("i"), F.col("_x").alias("x"), density.alias("density"),
+        (density * F.col("_n") * (F.col("_mx") - F.col("_mn")) / bins).alias("scaled"))
 
 
 def approx_quantiles(series: DataFrame, keys: Sequence[str],
