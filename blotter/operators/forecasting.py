@@ -124,7 +124,7 @@ def _roots_ok(poly: np.ndarray) -> bool:
     return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
 
 
-def _fit_css(w: np.ndarray, order, m: int, t0: int, max_iter: int = 60):
+def _fit_css(w: np.ndarray, order, m: int, t0: int, max_iter: int = 40):
     """Levenberg-Marquardt on the conditional sum of squares over t >= t0."""
     k = sum(order)
     params = np.zeros(k)
@@ -159,12 +159,13 @@ def _fit_css(w: np.ndarray, order, m: int, t0: int, max_iter: int = 60):
             rc = resid(cand)
             sc = float(rc @ rc)
             if np.isfinite(sc) and sc < ssr:
+                gain = (ssr - sc) / max(ssr, 1e-300)
                 params, r, ssr = cand, rc, sc
                 lam = max(lam / 10, 1e-9)
                 improved = True
                 break
             lam *= 10
-        if not improved or float(np.max(np.abs(delta))) < 1e-8:
+        if not improved or float(np.max(np.abs(delta))) < 1e-8 or gain < 1e-9:
             break
     return params, ssr, r, jac
 

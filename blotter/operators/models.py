@@ -79,7 +79,8 @@ def forest_pipeline(features: Sequence[str], label: str, trees: int = 200, seed:
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                numTrees=trees, maxDepth=max_depth, maxBins=64,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                               minInstancesPerNode=1, seed=seed)
+                               minInstancesPerNode=1, seed=seed, maxMemoryInMB=1024,
+                               cacheNodeIds=True)
     return Pipeline(stages=[_assembler(features), rf])
 
 
@@ -117,7 +118,8 @@ def final_pipeline(df: DataFrame, features: Sequence[str], label: str, trees: in
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                numTrees=trees, maxDepth=max_depth, maxBins=64,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                               minInstancesPerNode=1, seed=seed)
+                               minInstancesPerNode=1, seed=seed, maxMemoryInMB=1024,
+                               cacheNodeIds=True)
     return Pipeline(stages=[scaler, _assembler(z), rf])
 
 

@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import latest_versions
-from blotter.sources.files import _fs, path_exists, write_parquet_replacing
+from blotter.sources.files import _fs, _staging_sibling, _swap_into_place, path_exists
 
 BUCKET_COL = "_bucket"
+# Target input bytes per bucket when the bucket count is derived from the data.
+BUCKET_TARGET_BYTES = 256 * 1024 * 1024
+MIN_BUCKETS = 8
 
 
 def _bucketed(df: DataFrame, buckets: int, id_col: str) -> DataFrame:
@@ -36,18 +39,57 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).drop(BUCKET_COL)
 
 
-def create_current(base: DataFrame, table_path: str, buckets: int = 64,
-                   id_col: str = "id", version_col: str = "updated_on") -> None:
-    """Initialise the current table from a base export (latest version per id)."""
-    latest = latest_versions(base, id_col, version_col)
-    write_parquet_replacing(_bucketed(latest, buckets, id_col), table_path,
-                            partition_by=[BUCKET_COL])
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    total = 0
+    for path in df.inputFiles():
+        fs, jpath = _fs(spark, path)
+        total += int(fs.getFileStatus(jpath).getLen())
+    return total
 
 
-def merge_batch(batch: DataFrame, table_path: str, batch_id: str, buckets: int = 64,
+def bucket_count(df: DataFrame) -> int:
+    """A power-of-two bucket count giving about BUCKET_TARGET_BYTES of input per bucket."""
+    need = max(MIN_BUCKETS, -(-_input_bytes(df) // BUCKET_TARGET_BYTES))
+    return 1 << (need - 1).bit_length()
+
+
+def table_buckets(spark: SparkSession, table_path: str) -> int:
+    """The bucket count a current table was created with."""
+    fs, jpath = _fs(spark, f"{table_path}/_buckets")
+    stream = fs.open(jpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return int(text.strip())
+
+
+def create_current(base: DataFrame, table_path: str, buckets: int | None = None,
+                   id_col: str = "id", version_col: str = "updated_on") -> int:
+    """Initialise the current table from a base export (latest version per id).
+
+    Without an explicit ``buckets`` the count follows the base export's size;
+    it is recorded with the table, since every later merge must use the same.
+    """
+    spark = base.sparkSession
+    buckets = buckets or bucket_count(base)
+    latest = _bucketed(latest_versions(base, id_col, version_col), buckets, id_col)
+    staged = _staging_sibling(table_path, "staging")
+    # one task per bucket, so each bucket is one file rather than one per task
+    (latest.repartition(F.col(BUCKET_COL)).write.mode("errorifexists")
+     .partitionBy(BUCKET_COL).parquet(staged))
+    fs, jpath = _fs(spark, f"{staged}/_buckets")
+    stream = fs.create(jpath, True)
+    stream.write(bytearray(str(buckets).encode("utf-8")))
+    stream.close()
+    _swap_into_place(spark, staged, table_path)
+    return buckets
+
+
+def merge_batch(batch: DataFrame, table_path: str, batch_id: str,
                 id_col: str = "id", version_col: str = "updated_on") -> bool:
     """Merge ``batch`` into the current table; returns False when already applied."""
     spark = batch.sparkSession
+    buckets = table_buckets(spark, table_path)
     applied = f"{table_path}/_applied/{batch_id}"
     if path_exists(spark, applied):
         return False
@@ -60,7 +102,8 @@ def merge_batch(batch: DataFrame, table_path: str, batch_id: str, buckets: int =
         current = spark.read.parquet(table_path).join(touched, BUCKET_COL, "left_semi")
         merged = latest_versions(current.drop(BUCKET_COL).unionByName(incoming.drop(BUCKET_COL)),
                                  id_col, version_col)
-        _bucketed(merged, buckets, id_col).write.mode("overwrite").parquet(stage)
+        (_bucketed(merged, buckets, id_col).repartition(F.col(BUCKET_COL))
+         .write.mode("overwrite").parquet(stage))
     staged = spark.read.parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(table_path))

@@ -100,9 +100,14 @@ def clean_arrests(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def _publish_labelled(df: DataFrame, out: str) -> None:
-    for label in LABELS:
-        publish_single_csv(df.where(F.col("label") == label).select("date", "value"),
-                           f"{out}/{label}.csv", order_by="date")
+    """One date-sorted file per label; the (small) series is computed once for all files."""
+    cached = df.persist()
+    try:
+        for label in LABELS:
+            publish_single_csv(cached.where(F.col("label") == label).select("date", "value"),
+                               f"{out}/{label}.csv", order_by="date")
+    finally:
+        cached.unpersist()
 
 
 def report_daily_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

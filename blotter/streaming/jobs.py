@@ -124,7 +124,7 @@ def _stream_token(spark: SparkSession, out: str) -> str:
 
 def streaming_update_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            file_glob: str = "crime_report_updates.parquet",
-                           buckets: int = 64) -> DataFrame:
+                           buckets: int | None = None) -> DataFrame:
     """Apply the revision export as a stream to the current city A table.
 
     The current table starts as ``crime_reports``.  Each micro-batch is merged
@@ -141,7 +141,7 @@ def streaming_update_merge(spark: SparkSession, tables_dir: str, out_dir: str |
     stream = export_stream(spark, tables_dir, file_glob)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_batch(batch, table, f"{token}-{batch_id}", buckets)
+        upsert.merge_batch(batch, table, f"{token}-{batch_id}")
 
     query = (stream.writeStream.option("checkpointLocation", f"{out}/checkpoint")
              .foreachBatch(merge).trigger(availableNow=True).start())

@@ -242,9 +242,9 @@ def test_latest_version_wins_even_when_late(spark, scratch):
     v3 = {**v1, "primary_type": "ROBBERY", "updated_on": "garbled"}
     table = os.path.join(scratch, "late-upsert")
     upsert.create_current(_report_rows(spark, [v1]), table, buckets=4)
-    upsert.merge_batch(_report_rows(spark, [v2]), table, "b1", buckets=4)
-    upsert.merge_batch(_report_rows(spark, [v1, v3]), table, "b2", buckets=4)
-    assert upsert.merge_batch(_report_rows(spark, [v1]), table, "b2", buckets=4) is False
+    upsert.merge_batch(_report_rows(spark, [v2]), table, "b1")
+    upsert.merge_batch(_report_rows(spark, [v1, v3]), table, "b2")
+    assert upsert.merge_batch(_report_rows(spark, [v1]), table, "b2") is False
     cur = upsert.read_current(spark, table).collect()
     assert len(cur) == 1 and cur[0]["primary_type"] == "BATTERY"
     latest = latest_versions(_report_rows(spark, [v3, v1])).first()
