@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.functions.calendar import with_calendar_features
 from blotter.functions.calendar import day_of_week
 from blotter.operators import cleaning, series
+from blotter.plans.shared import shared
 from blotter.session import job_output_dir
 from blotter.sources import publish_single_csv, read_table, write_csv_folder
 
@@ -49,13 +50,17 @@ def build_clean_arrests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_report_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = build_clean_reports(spark, tables_dir)
-    return series.labelled_counts(cleaned, _predicates("type", REPORT_CATEGORIES))
+    def build():
+        cleaned = build_clean_reports(spark, tables_dir)
+        return series.labelled_counts(cleaned, _predicates("type", REPORT_CATEGORIES))
+    return shared(spark, tables_dir, "report_daily_series", ["crime_reports"], build)
 
 
 def build_arrest_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = build_clean_arrests(spark, tables_dir)
-    return series.labelled_counts(cleaned, _predicates("type", ARREST_CATEGORIES))
+    def build():
+        cleaned = build_clean_arrests(spark, tables_dir)
+        return series.labelled_counts(cleaned, _predicates("type", ARREST_CATEGORIES))
+    return shared(spark, tables_dir, "arrest_daily_series", ["arrests"], build)
 
 
 def build_parse_reports_droplist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +78,8 @@ def build_merge_city_incidents(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def build_merged_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.daily_counts(build_merge_city_incidents(spark, tables_dir))
+    return shared(spark, tables_dir, "merged_daily_counts", ["crime_reports", "arrests"],
+                  lambda: series.daily_counts(build_merge_city_incidents(spark, tables_dir)))
 
 
 def build_daily_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,14 +106,10 @@ def clean_arrests(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def _publish_labelled(df: DataFrame, out: str) -> None:
-    """One date-sorted file per label; the (small) series is computed once for all files."""
-    cached = df.persist()
-    try:
-        for label in LABELS:
-            publish_single_csv(cached.where(F.col("label") == label).select("date", "value"),
-                               f"{out}/{label}.csv", order_by="date")
-    finally:
-        cached.unpersist()
+    """One date-sorted file per label."""
+    for label in LABELS:
+        publish_single_csv(df.where(F.col("label") == label).select("date", "value"),
+                           f"{out}/{label}.csv", order_by="date")
 
 
 def report_daily_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -151,7 +153,7 @@ def parsed_report_daily_series(spark: SparkSession, tables_dir: str, out_dir: st
     """Daily totals, battery and theft counts from the staged city A table."""
     out = _out(spark, tables_dir, "parsed_report_daily_series", out_dir)
     parsed = build_parse_reports_droplist(spark, tables_dir)
-    df = series.labelled_counts(parsed, _predicates("primary_type", REPORT_CATEGORIES))
+    df = series.labelled_counts(parsed, _predicates("primary_type", REPORT_CATEGORIES)).persist()
     _publish_labelled(df, out)
     return df
 
@@ -160,7 +162,7 @@ def parsed_arrest_daily_series(spark: SparkSession, tables_dir: str, out_dir: st
     """Daily totals and case-sensitive assault / larceny counts on exported text."""
     out = _out(spark, tables_dir, "parsed_arrest_daily_series", out_dir)
     parsed = build_parse_arrests_positional(spark, tables_dir)
-    df = series.labelled_counts(parsed, _predicates("type_desc", ARREST_CATEGORIES))
+    df = series.labelled_counts(parsed, _predicates("type_desc", ARREST_CATEGORIES)).persist()
     _publish_labelled(df, out)
     return df
 

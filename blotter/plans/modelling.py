@@ -17,10 +17,10 @@ from blotter.functions.calendar import with_calendar_features
 from blotter.operators import models as M
 from blotter.operators import series
 from blotter.plans.cities import build_daily_feature_table, lag_feature_table
+from blotter.plans.shared import memo
 from blotter.session import job_output_dir
 
 SUITE = ("linear", "forest", "boosting")
-_FITTED: dict = {}
 
 
 def _model_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -28,10 +28,7 @@ def _model_dir(spark: SparkSession, tables_dir: str) -> str:
 
 
 def _memo(spark: SparkSession, tables_dir: str, name: str, fit):
-    key = (spark.sparkContext.applicationId, tables_dir, name)
-    if key not in _FITTED:
-        _FITTED[key] = fit()
-    return _FITTED[key]
+    return memo(spark, tables_dir, f"model:{name}", ["crime_reports", "arrests"], fit)
 
 
 def _pipeline(name: str, features, label, train: DataFrame):

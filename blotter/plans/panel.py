@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import diagnostics, forecasting, profiling, series
 from blotter.plans.cities import build_arrest_daily_series, build_report_daily_series
+from blotter.plans.shared import shared
 from blotter.session import ensure_checkpoint_dir, job_output_dir
 from blotter.sources import write_parquet_replacing
 
@@ -28,20 +29,21 @@ def build_merged_scope_series(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reports = build_report_daily_series(spark, tables_dir)
-    arrests = build_arrest_daily_series(spark, tables_dir)
-    merged = series.sum_aligned(reports, arrests)
-    parts = [(name, df) for name, df in
-             (("crime_reports", reports), ("arrests", arrests), ("merged", merged))]
-    out = None
-    for name, df in parts:
-        frame = df.select(F.lit(name).alias("scope"), "label", "date", "value")
-        out = frame if out is None else out.unionByName(frame)
-    return out
+    def build():
+        reports = build_report_daily_series(spark, tables_dir)
+        arrests = build_arrest_daily_series(spark, tables_dir)
+        merged = series.sum_aligned(reports, arrests)
+        out = None
+        for name, df in (("crime_reports", reports), ("arrests", arrests), ("merged", merged)):
+            frame = df.select(F.lit(name).alias("scope"), "label", "date", "value")
+            out = frame if out is None else out.unionByName(frame)
+        return out
+    return shared(spark, tables_dir, "panel", ["crime_reports", "arrests"], build)
 
 
 def build_monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.resample(build_panel(spark, tables_dir), KEYS, "month")
+    return shared(spark, tables_dir, "monthly_means", ["crime_reports", "arrests"],
+                  lambda: series.resample(build_panel(spark, tables_dir), KEYS, "month"))
 
 
 def build_seasonal_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
