@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.series import _keys, _series_window
+from blotter.operators.series import _keys, series_window
 
 # ---------------------------------------------------------------- helpers
 
@@ -142,7 +142,7 @@ def acf(values: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
     (y_{t+k} - m) / sum (y_t - m)^2`` with one mean ``m`` for the series.
     """
     k = _keys(keys)
-    w = _series_window(keys, order_col)
+    w = series_window(keys, order_col)
     kept = values.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > skip)
     per = kept.groupBy(*k).agg(
         F.sort_array(F.collect_list(F.struct(F.col("_rn"), F.col(value_col).cast("double").alias("y"))))

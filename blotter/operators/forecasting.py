@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.series import _keys, _series_window, train_rows
+from blotter.operators.series import _keys, series_window, train_rows
 
 
 def seasonal_naive_forecast(monthly: DataFrame, keys: Sequence[str], period: int = 12,
@@ -32,7 +32,7 @@ def seasonal_naive_forecast(monthly: DataFrame, keys: Sequence[str], period: int
     training rows, or a NULL among the training values used, gives no rows.
     """
     k = _keys(keys)
-    w = _series_window(keys, order_col)
+    w = series_window(keys, order_col)
     whole = Window.partitionBy(*k) if k else Window.partitionBy()
     df = (monthly.withColumn("_rn", F.row_number().over(w))
           .withColumn("_T", train_rows(F.count(F.lit(1)).over(whole), train_share)))

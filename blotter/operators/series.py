@@ -113,7 +113,7 @@ def union_totals(frames: Sequence[DataFrame], keys: Sequence[str] = ("label",))
     return stacked.groupBy(*k).agg(F.sum("value").cast("bigint").alias("value"))
 
 
-def _series_window(keys: Sequence[str], order_col: str = "date") -> Window:
+def series_window(keys: Sequence[str], order_col: str = "date") -> Window:
     k = _keys(keys)
     w = Window.partitionBy(*k) if k else Window.partitionBy()
     return w.orderBy(order_col)
@@ -122,7 +122,7 @@ def _series_window(keys: Sequence[str], order_col: str = "date") -> Window:
 def lag_columns(series: DataFrame, keys: Sequence[str] = (), lags: Sequence[int] = (1, 7, 30),
                 value_col: str = "value", order_col: str = "date", prefix: str = "lag") -> DataFrame:
     """The value k observed rows earlier in the same series; NULL for the first k rows."""
-    w = _series_window(keys, order_col)
+    w = series_window(keys, order_col)
     return series.withColumns({f"{prefix}{k}": F.lag(value_col, k).over(w) for k in lags})
 
 
@@ -136,7 +136,7 @@ def rolling_mean(value_col: str, size: int, w: Window) -> Column:
 def rolling_means(series: DataFrame, keys: Sequence[str] = (), sizes: Sequence[int] = (7, 30),
                   value_col: str = "value", order_col: str = "date",
                   prefix: str = "rolling") -> DataFrame:
-    w = _series_window(keys, order_col)
+    w = series_window(keys, order_col)
     return series.withColumns({f"{prefix}{s}": rolling_mean(value_col, s, w) for s in sizes})
 
 
@@ -148,6 +148,11 @@ def top_k(series: DataFrame, keys: Sequence[str], k: int, order: Sequence[Column
             .where(F.col("rank") <= k))
 
 
+def sort_series(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Series rows ordered by key, then ascending date."""
+    return series.orderBy(*_keys(keys), "date")
+
+
 def month_of_year_totals(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     k = _keys(keys)
     return (series.groupBy(*k, F.month("date").alias("month"))
@@ -214,7 +219,7 @@ def seasonal_difference(monthly: DataFrame, keys: Sequence[str], period: int = 1
                         value_col: str = "mean_value", order_col: str = "month_end",
                         out_col: str = "seasonal_first_difference") -> DataFrame:
     """``value - value[period rows earlier]`` per series; NULL when either is NULL."""
-    w = _series_window(keys, order_col)
+    w = series_window(keys, order_col)
     return monthly.withColumn(out_col, F.col(value_col) - F.lag(value_col, period).over(w))
 
 
@@ -222,7 +227,7 @@ def chronological_split(series: DataFrame, keys: Sequence[str], order_col: str,
                         train_share: float = 0.8) -> DataFrame:
     """``part`` = 'train' for the first floor(share * n) rows of each series, else 'test'."""
     k = _keys(keys)
-    w = _series_window(keys, order_col)
+    w = series_window(keys, order_col)
     whole = Window.partitionBy(*k) if k else Window.partitionBy()
     n = F.count(F.lit(1)).over(whole)
     rn = F.row_number().over(w)

@@ -216,7 +216,7 @@ def lag_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
     feats = series.lag_columns(feats, (), (1, 7, 30), value_col="count")
     feats = series.rolling_means(feats, (), (7, 30), value_col="count")
-    w = series._series_window(())
+    w = series.series_window(())
     feats = feats.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 30)
     return feats.select(
         "date", "count", "day_of_week", "month", "week_of_year",
@@ -242,6 +242,6 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_rolling_trend(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     """The latest ``days`` rows of combined daily counts with their 7-row trailing mean."""
     table = build_daily_feature_table(spark, tables_dir).select("date", "crime_count")
-    w = series._series_window(())
+    w = series.series_window(())
     with_mean = table.withColumn("rolling_7", series.rolling_mean("crime_count", 7, w))
     return with_mean.orderBy(F.col("date").desc()).limit(days)

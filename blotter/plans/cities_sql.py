@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the city jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the city jobs return.
 
 Each constant computes one job's result from the raw tables registered as
 views under their own names; the tests run it in DuckDB and compare it with

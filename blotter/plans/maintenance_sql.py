@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the maintenance jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the maintenance jobs return."""
 
 from blotter.plans.cities_sql import arrest_date, report_time
 

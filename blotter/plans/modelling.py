@@ -10,7 +10,7 @@ one application (save/load checks, importances, scoring) fit it once.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import with_calendar_features
@@ -192,7 +192,7 @@ def dashboard_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     Models are loaded by name from the model folder (fitted and saved first
     when missing).  A model that fails to load or score gets a row with its
     error and NULL metrics; the others carry on.  Each model's metrics are one
-    aggregate over the scored days, so only four small rows reach the driver.
+    aggregate over the scored days, so only four small rows are collected.
     """
     folder = _model_dir(spark, tables_dir)
     table = _features(spark, tables_dir)
@@ -211,7 +211,7 @@ def dashboard_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     rounded = metrics.select("model", F.round("r2", 3).alias("r2"), F.round("mae", 2).alias("mae"),
                              F.round("rmse", 2).alias("rmse"), "error")
     rank = F.when(F.col("rmse").isNotNull(),
-                  F.rank().over(series.Window.orderBy(F.col("rmse").asc_nulls_last())))
+                  F.rank().over(Window.orderBy(F.col("rmse").asc_nulls_last())))
     return rounded.select("model", "r2", "mae", "rmse", rank.cast("int").alias("rank"), "error")
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model jobs whose output SQL can state."""
+"""Expected-result SQL (DuckDB dialect) for the model jobs whose output SQL can state."""
 
 from blotter.plans.cities_sql import MERGED_CTE
 

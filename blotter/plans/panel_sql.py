@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the panel jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the panel jobs return."""
 
 from blotter.plans.cities_sql import ARREST_SERIES_CTE, REPORT_SERIES_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the profiling jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the profiling jobs return."""
 
 from blotter.plans.cities_sql import MERGED_CTE, PARSED_ARRESTS_CTE
 

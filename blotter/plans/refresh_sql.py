@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the refresh run and the published files."""
+"""Expected-result SQL (DuckDB dialect) for the refresh run and the published files."""
 
 from blotter.plans.cities_sql import DAILY_FEATURE_TABLE_SQL
 from blotter.plans.panel_sql import PANEL_CTE

@@ -8,6 +8,7 @@ reader.  CSV exports can be read the same way with :func:`csv_scan`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +34,15 @@ def csv_scan_infer(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a headed CSV and infer column types (one extra pass over the file)."""
     return (spark.read.option("header", True).option("inferSchema", True)
             .option("sep", sep).csv(path))
+
+
+def series_load(spark: SparkSession, path: str, date_col: str = "date",
+                value_col: str = "value") -> DataFrame:
+    """Read a published daily series (headed CSV of ISO dates and counts).
+
+    The schema is given, so no inference pass runs; rows come back as
+    ``date date, value bigint`` whatever the stored column names were.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return raw.select(F.to_date(F.col(date_col), "yyyy-MM-dd").alias("date"),
+                      F.col(value_col).cast("bigint").alias("value"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs' final tables."""
+"""Expected-result SQL (DuckDB dialect) for the streaming jobs' final tables."""
 
 from blotter.plans.cities_sql import report_time
 from blotter.plans.maintenance_sql import DEDUPE_REPORTS_SQL, UPSERT_REPORT_UPDATES_SQL

@@ -1,4 +1,4 @@
-"""City jobs against their reference SQL, plus the laws the jobs promise."""
+"""City jobs against their expected-result SQL, plus the laws the jobs promise."""
 
 from __future__ import annotations
 

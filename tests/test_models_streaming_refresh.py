@@ -1,4 +1,4 @@
-"""Model, streaming and refresh jobs: reference SQL where it exists, laws elsewhere."""
+"""Model, streaming and refresh jobs: expected-result SQL where it exists, laws elsewhere."""
 
 from __future__ import annotations
 

@@ -7,7 +7,6 @@ import math
 import os
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,3 +248,22 @@ def test_latest_version_wins_even_when_late(spark, scratch):
     assert len(cur) == 1 and cur[0]["primary_type"] == "BATTERY"
     latest = latest_versions(_report_rows(spark, [v3, v1])).first()
     assert latest["updated_on"] == "01/03/2020 10:00:00 AM"
+
+
+def test_csv_publish_and_load_round_trip(spark, scratch):
+    from blotter.sources import csv_scan, publish_single_csv, series_load, write_csv_folder
+    rows = [(D(2024, 1, 3), 7), (D(2024, 1, 1), 2), (D(2024, 1, 2), 0)]
+    df = spark.createDataFrame(rows, "date date, value bigint")
+    path = os.path.join(scratch, "roundtrip", "series.csv")
+    publish_single_csv(df, path, order_by="date")
+    publish_single_csv(df.where(F.col("value") > 0), path, order_by="date")
+    with open(path) as fh:
+        assert fh.read().splitlines() == ["date,value", "2024-01-01,2", "2024-01-03,7"]
+    back = series_load(spark, path).collect()
+    assert [tuple(r) for r in back] == [(D(2024, 1, 1), 2), (D(2024, 1, 3), 7)]
+    # invented text values for the test: spaces, commas, quotes and a line break
+    texts = spark.createDataFrame([("THEFT ", 'a, "b"'), ("x\ny", None)], "t string, u string")
+    folder = os.path.join(scratch, "roundtrip", "texts")
+    write_csv_folder(texts, folder)
+    got = sorted(tuple(r) for r in csv_scan(spark, folder, "t string, u string").collect())
+    assert got == sorted([("THEFT ", 'a, "b"'), ("x\ny", None)])

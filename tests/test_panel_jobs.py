@@ -1,4 +1,4 @@
-"""Per-series panel jobs against their reference SQL."""
+"""Per-series panel jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

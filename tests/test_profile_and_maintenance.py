@@ -1,4 +1,4 @@
-"""Profiling and maintenance jobs against their reference SQL, plus their laws."""
+"""Profiling and maintenance jobs against their expected-result SQL, plus their laws."""
 
 from __future__ import annotations
 
