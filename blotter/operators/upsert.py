@@ -98,8 +98,11 @@ def merge_batch(batch: DataFrame, table_path: str, batch_id: str,
         cols = [c for c in spark.read.parquet(table_path).columns if c != BUCKET_COL]
         incoming = _bucketed(latest_versions(batch.select(*cols), id_col, version_col),
                              buckets, id_col)
-        touched = incoming.select(BUCKET_COL).distinct()
-        current = spark.read.parquet(table_path).join(touched, BUCKET_COL, "left_semi")
+        # The touched bucket numbers are at most ``buckets`` small ints: bring
+        # them to the driver so the scan of the current table prunes to the
+        # touched partitions statically.
+        touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
+        current = spark.read.parquet(table_path).where(F.col(BUCKET_COL).isin(touched))
         merged = latest_versions(current.drop(BUCKET_COL).unionByName(incoming.drop(BUCKET_COL)),
                                  id_col, version_col)
         (_bucketed(merged, buckets, id_col).repartition(F.col(BUCKET_COL))

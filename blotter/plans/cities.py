@@ -89,19 +89,33 @@ def build_daily_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # -------------------------------------------------------------------- jobs
 
-def clean_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def _publish_incidents(df: DataFrame, path: str, single_file: bool) -> None:
+    """Incident-level output: one CSV file, or a parallel folder of parts at scale.
+
+    A single file is written by one task; for exports of many terabytes pass
+    ``single_file=False`` so every task writes its own part.
+    """
+    if single_file:
+        publish_single_csv(df, path)
+    else:
+        write_csv_folder(df, path)
+
+
+def clean_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  single_file: bool = True) -> DataFrame:
     """City A cleaning: ``id, ts, date, type, description``; one CSV file."""
     out = _out(spark, tables_dir, "clean_reports", out_dir)
     df = build_clean_reports(spark, tables_dir)
-    publish_single_csv(df, f"{out}/incidents.csv")
+    _publish_incidents(df, f"{out}/incidents.csv", single_file)
     return df
 
 
-def clean_arrests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_arrests(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  single_file: bool = True) -> DataFrame:
     """City B cleaning: ``id, date, type (upper-cased), description``; one CSV file."""
     out = _out(spark, tables_dir, "clean_arrests", out_dir)
     df = build_clean_arrests(spark, tables_dir)
-    publish_single_csv(df, f"{out}/incidents.csv")
+    _publish_incidents(df, f"{out}/incidents.csv", single_file)
     return df
 
 
@@ -112,40 +126,44 @@ def _publish_labelled(df: DataFrame, out: str) -> None:
                            f"{out}/{label}.csv", order_by="date")
 
 
-def report_daily_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_daily_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        single_file: bool = True) -> DataFrame:
     """City A daily counts: all incidents, battery (type1) and theft (type2).
 
     Publishes the cleaned incidents and each series as its own date-sorted file.
     """
     out = _out(spark, tables_dir, "report_daily_series", out_dir)
-    publish_single_csv(build_clean_reports(spark, tables_dir), f"{out}/incidents.csv")
+    _publish_incidents(build_clean_reports(spark, tables_dir), f"{out}/incidents.csv", single_file)
     df = build_report_daily_series(spark, tables_dir)
     _publish_labelled(df, out)
     return df
 
 
-def arrest_daily_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def arrest_daily_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        single_file: bool = True) -> DataFrame:
     """City B daily counts: all arrests, assault (type1) and larceny (type2)."""
     out = _out(spark, tables_dir, "arrest_daily_series", out_dir)
-    publish_single_csv(build_clean_arrests(spark, tables_dir), f"{out}/incidents.csv")
+    _publish_incidents(build_clean_arrests(spark, tables_dir), f"{out}/incidents.csv", single_file)
     df = build_arrest_daily_series(spark, tables_dir)
     _publish_labelled(df, out)
     return df
 
 
-def parse_reports_droplist(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def parse_reports_droplist(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           single_file: bool = True) -> DataFrame:
     """Staged city A cleaning: keep date, primary_type, description, year; drop NULL rows."""
     out = _out(spark, tables_dir, "parse_reports_droplist", out_dir)
     df = build_parse_reports_droplist(spark, tables_dir)
-    publish_single_csv(df, f"{out}/parsed.csv")
+    _publish_incidents(df, f"{out}/parsed.csv", single_file)
     return df
 
 
-def parse_arrests_positional(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def parse_arrests_positional(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             single_file: bool = True) -> DataFrame:
     """Staged city B cleaning by column position: ``id, date, type_id, type_desc``."""
     out = _out(spark, tables_dir, "parse_arrests_positional", out_dir)
     df = build_parse_arrests_positional(spark, tables_dir)
-    publish_single_csv(df, f"{out}/parsed.csv")
+    _publish_incidents(df, f"{out}/parsed.csv", single_file)
     return df
 
 
