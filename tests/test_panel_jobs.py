@@ -35,3 +35,25 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_panel_job_matches_sql(spark, mid_dir, job, sql):
     assert_matches_sql(job(spark, mid_dir), sql, mid_dir)
+
+
+def test_approx_quantiles_within_rank_error(spark, mid_dir):
+    from pyspark.sql import functions as F
+    quant = panel.approx_daily_quantiles(spark, mid_dir)
+    pan = panel.build_panel(spark, mid_dir)
+    joined = pan.join(quant.withColumnRenamed("value", "q_value"), ["scope", "label"])
+    shares = joined.groupBy("scope", "label", "q").agg(
+        F.avg((F.col("value") < F.col("q_value")).cast("double")).alias("below"),
+        F.avg((F.col("value") <= F.col("q_value")).cast("double")).alias("at_or_below"))
+    for r in shares.collect():
+        assert r["below"] <= r["q"] + 0.01 and r["at_or_below"] >= r["q"] - 0.01, r
+
+
+def test_daily_totals_all_equals_merged_counts(spark, mid_dir):
+    from blotter.plans import cities
+    from pyspark.sql import functions as F
+    totals = panel.daily_totals(spark, mid_dir).where(F.col("label") == "all").select("date", "value")
+    merged = cities.build_merged_daily_counts(spark, mid_dir)
+    assert totals.exceptAll(merged).count() == 0 and merged.exceptAll(totals).count() == 0
+    kpis = cities.dashboard_kpis(spark, mid_dir).first()
+    assert kpis["sources"] == 2 and kpis["days"] == merged.count()
