@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import with_calendar_features
-from blotter.functions.calendar import day_of_week
+from blotter.functions.calendar import day_of_week, with_calendar_features
 from blotter.operators import cleaning, series
 from blotter.plans.shared import shared
 from blotter.session import job_output_dir

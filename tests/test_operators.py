@@ -267,3 +267,21 @@ def test_csv_publish_and_load_round_trip(spark, scratch):
     write_csv_folder(texts, folder)
     got = sorted(tuple(r) for r in csv_scan(spark, folder, "t string, u string").collect())
     assert got == sorted([("THEFT ", 'a, "b"'), ("x\ny", None)])
+
+
+def test_hot_record_holding_a_third_of_rows(spark):
+    # Invented export rows for the test: one record version repeated 300 times
+    # next to 600 distinct records, all on one busy day.
+    hot = {"id": 7, "date": "01/01/2020 12:00:00 AM", "primary_type": "THEFT",
+           "description": "X", "updated_on": "01/02/2020 10:00:00 AM"}
+    rows = [hot] * 300 + [{**hot, "id": 1000 + i, "primary_type": "BATTERY"} for i in range(600)]
+    raw = _report_rows(spark, rows).repartition(6)
+    valid, bad = quarantine_rows(raw, REPORTS)
+    assert valid.count() == 601 and bad.where(F.col("reason") == "repeat").count() == 299
+    assert latest_versions(raw).count() == 601
+    assert raw.dropDuplicates().count() == 601
+    cleaned = raw.select(F.to_date(parsing.parse_report_time("date")).alias("date"),
+                         F.col("primary_type").alias("type"))
+    counts = {r["label"]: r["value"] for r in series.labelled_counts(
+        cleaned, {"all": F.lit(True), "theft": F.col("type") == "THEFT"}).collect()}
+    assert counts == {"all": 900, "theft": 300}
