@@ -60,11 +60,17 @@ def labelled_counts(df: DataFrame, predicates: dict[str, Column],
 
 
 def rule_matches(type_col: Column, mode: Column, pattern: Column, upper_case: Column) -> Column:
-    """Whether offence text matches a category rule (all / equals / contains)."""
+    """Whether offence text matches a category rule.
+
+    Modes: ``all``; ``equals`` (exact text); ``contains`` (literal substring);
+    ``regex`` (unanchored, case-sensitive regular expression, for patterns a
+    literal cannot express).
+    """
     text = F.when(upper_case, F.upper(type_col)).otherwise(type_col)
     return (F.when(mode == "all", F.lit(True))
             .when(mode == "equals", text == pattern)
             .when(mode == "contains", F.instr(text, pattern) > 0)
+            .when(mode == "regex", F.regexp_like(text, pattern))
             .otherwise(F.lit(False)))
 
 

@@ -148,6 +148,8 @@ WHERE r.mode = 'all'
    OR (r.mode = 'equals' AND (CASE WHEN r.upper_case THEN upper(i.type) ELSE i.type END) = r.pattern)
    OR (r.mode = 'contains'
        AND strpos(CASE WHEN r.upper_case THEN upper(i.type) ELSE i.type END, r.pattern) > 0)
+   OR (r.mode = 'regex'
+       AND regexp_matches(CASE WHEN r.upper_case THEN upper(i.type) ELSE i.type END, r.pattern))
 GROUP BY r.rule_id, i.source, r.label, i.date"""
 
 LAG_FEATURE_TABLE_SQL = f"""WITH {MERGED_CTE},

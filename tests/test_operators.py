@@ -285,3 +285,21 @@ def test_hot_record_holding_a_third_of_rows(spark):
     counts = {r["label"]: r["value"] for r in series.labelled_counts(
         cleaned, {"all": F.lit(True), "theft": F.col("type") == "THEFT"}).collect()}
     assert counts == {"all": 900, "theft": 300}
+
+
+def test_rule_modes_including_regex(spark):
+    incidents = spark.createDataFrame(
+        [("a", D(2024, 1, 1), "Petit larceny"), ("a", D(2024, 1, 1), "FELONY ASSAULT"),
+         ("a", D(2024, 1, 2), "ASSAULT 3"), ("b", D(2024, 1, 1), "ASSAULT 3"),
+         ("a", None, "ASSAULT 3")],
+        "source string, date date, type string")
+    rules = spark.createDataFrame(
+        [(1, "a", "all", "all", None, False), (2, "a", "assault", "contains", "ASSAULT", False),
+         (3, "a", "larceny", "contains", "LARCENY", True), (4, "a", "exact", "equals", "ASSAULT 3", False),
+         (5, "a", "starts", "regex", "^(FELONY|PETIT) ", True)],
+        "rule_id bigint, source string, label string, mode string, pattern string, upper_case boolean")
+    got = sorted((r["rule_id"], str(r["date"]), r["value"])
+                 for r in series.rule_counts(incidents, rules).collect())
+    assert got == [(1, "2024-01-01", 2), (1, "2024-01-02", 1), (2, "2024-01-01", 1),
+                   (2, "2024-01-02", 1), (3, "2024-01-01", 1), (4, "2024-01-02", 1),
+                   (5, "2024-01-01", 2)]
