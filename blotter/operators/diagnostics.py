@@ -1,11 +1,11 @@
 """Time-series diagnostics over a table of many series.
 
 Each series (one key) is a monthly mean series, so its length is bounded by
-the calendar (12 points a year), not by the data volume.  Autocorrelations are
-computed JVM-side with higher-order array functions over one sorted array per
-series; the recursions and small least-squares fits (partial autocorrelation,
-unit-root tests) run as vectorised NumPy kernels in ``applyInPandas``, one
-series per call, spread across executors by key.
+the calendar (12 points a year), not by the data volume.  Autocorrelations and
+the Durbin-Levinson recursion for partial autocorrelations are computed
+JVM-side with higher-order array functions over one sorted array per series;
+the small least-squares fits of the unit-root tests run as NumPy kernels in
+``applyInPandas``, one series per call, spread across executors by key.
 """
 
 from __future__ import annotations
@@ -167,45 +167,41 @@ def acf(values: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
     return out.select(*k, F.col("lag").cast("int").alias("lag"), "acf", band.alias("band"), "n")
 
 
-def _durbin_levinson(r: np.ndarray, kmax: int) -> np.ndarray:
-    pacf = np.zeros(kmax + 1)
-    pacf[0] = 1.0
-    if kmax == 0:
-        return pacf
-    phi = np.array([r[1]])
-    pacf[1] = r[1]
-    for k in range(2, kmax + 1):
-        num = r[k] - np.dot(phi, r[k - 1:0:-1])
-        den = 1.0 - np.dot(phi, r[1:k])
-        phikk = num / den
-        phi = np.append(phi - phikk * phi[::-1], phikk)
-        pacf[k] = phikk
-    return pacf
+# One Durbin-Levinson step in Spark SQL: from the state (phi_{k-1,*}, pacf so
+# far) and the autocorrelations r, compute phi_kk, bind it through a
+# one-element transform, and return the updated state.
+_DL_STEP = """
+CASE WHEN k = 1 THEN named_struct('phi', array(r[1]), 'out', concat(st.out, array(r[1])))
+ELSE transform(
+  array((r[k] - aggregate(sequence(0, k - 2), 0D, (a, j) -> a + st.phi[j] * r[k - 1 - j]))
+        / (1D - aggregate(sequence(0, k - 2), 0D, (a, j) -> a + st.phi[j] * r[j + 1]))),
+  kk -> named_struct(
+    'phi', concat(transform(st.phi, (p, i) -> p - kk * st.phi[k - 2 - i]), array(kk)),
+    'out', concat(st.out, array(kk))))[0]
+END"""
 
 
 def pacf(acf_rows: DataFrame, keys: Sequence[str], max_lag: int = 80) -> DataFrame:
     """Partial autocorrelation from autocorrelations (Durbin-Levinson), band 1.96/sqrt(n).
 
-    Lags run to the largest k with k <= ``max_lag`` and k < n/2.
+    Lags run to the largest k with k <= ``max_lag`` and k < n/2.  The
+    recursion runs JVM-side with ``aggregate`` over each series' sorted array
+    of autocorrelations (at most ``max_lag + 1`` values).
     """
     k = _keys(keys)
-    key_schema = ", ".join(f"`{c}` string" for c in k)
-    schema = (key_schema + ", " if k else "") + "lag int, pacf double, band double"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("lag")
-        n = int(pdf["n"].iloc[0])
-        r = pdf["acf"].to_numpy(dtype=float)
-        kmax = min(max_lag, (n - 1) // 2, len(r) - 1)
-        vals = _durbin_levinson(r, kmax)
-        out = pd.DataFrame({"lag": np.arange(kmax + 1, dtype="int32"), "pacf": vals})
-        out["band"] = [None] + [1.96 / math.sqrt(n)] * kmax
-        for c in k:
-            out[c] = pdf[c].iloc[0]
-        return out[k + ["lag", "pacf", "band"]]
-
-    return acf_rows.select(*[F.col(c).cast("string").alias(c) for c in k], "lag", "acf", "n") \
-        .groupBy(*k).applyInPandas(run, schema)
+    per = acf_rows.groupBy(*k).agg(
+        F.sort_array(F.collect_list(F.struct("lag", "acf"))).alias("_pts"),
+        F.max("n").alias("_n"))
+    per = per.withColumn("r", F.expr("transform(_pts, p -> p.acf)"))
+    per = per.withColumn("_K", F.least(F.lit(max_lag), F.expr("(_n - 1) div 2"),
+                                       F.size("r") - 1))
+    init = "named_struct('phi', cast(array() as array<double>), 'out', array(1D))"
+    per = per.withColumn("_pacf", F.expr(
+        f"CASE WHEN _K >= 1 THEN aggregate(sequence(1, _K), {init}, (st, k) -> {_DL_STEP}).out "
+        "ELSE array(1D) END"))
+    out = per.select(*k, "_n", F.posexplode("_pacf").alias("lag", "pacf"))
+    band = F.when(F.col("lag") >= 1, F.lit(1.96) / F.sqrt(F.col("_n")))
+    return out.select(*k, F.col("lag").cast("int").alias("lag"), "pacf", band.alias("band"))
 
 
 def adf_table(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -126,6 +126,31 @@ def test_mackinnon_p_values():
         assert abs(diagnostics.mackinnon_p(tau) - p) < 5e-4
 
 
+def _pacf_brute_force(y: np.ndarray, kmax: int) -> list[float]:
+    """Partial autocorrelation as the last coefficient of Yule-Walker fits."""
+    n = len(y)
+    c = y - y.mean()
+    r = np.array([c[: n - k] @ c[k:] for k in range(kmax + 1)]) / (c @ c)
+    out = [1.0]
+    for k in range(1, kmax + 1):
+        R = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
+        out.append(float(np.linalg.solve(R, r[1:k + 1])[-1]))
+    return out
+
+
+def test_pacf_matches_yule_walker(spark):
+    rng = np.random.default_rng(11)
+    y = np.zeros(60)
+    for t in range(1, 60):
+        y[t] = 0.6 * y[t - 1] + rng.normal()
+    df = spark.createDataFrame([("k", i, float(v)) for i, v in enumerate(y)], "k string, t int, y double")
+    p = diagnostics.pacf(diagnostics.acf(df, ("k",), "t", "y", max_lag=80, skip=0), ("k",))
+    got = [r["pacf"] for r in p.orderBy("lag").collect()]
+    assert len(got) == 30
+    np.testing.assert_allclose(got, _pacf_brute_force(y, 29), atol=1e-9)
+    assert abs(got[1] - 0.6) < 0.25 and max(abs(v) for v in got[3:]) < 0.4
+
+
 def test_acf_and_pacf_known_answer(spark):
     df = spark.createDataFrame([("k", i, float(i)) for i in range(1, 6)], "k string, t int, y double")
     a = diagnostics.acf(df, ("k",), "t", "y", max_lag=80, skip=0)
