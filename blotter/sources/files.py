@@ -82,15 +82,91 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
     _swap_into_place(spark, staged, path)
 
 
+def _csv_header(columns) -> str:
+    """The header line Spark's CSV writer would emit for these column names."""
+    def quote(name: str) -> str:
+        if any(ch in name for ch in ",\"\r\n"):
+            return '"' + name.replace('"', '""') + '"'
+        return name
+    return ",".join(quote(c) for c in columns) + "\n"
+
+
+def _write_small_file(fs, jpath, text: str) -> None:
+    stream = fs.create(jpath, True)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+
+
+def _concat_capable(fs, jpath) -> bool:
+    """Whether the filesystem can join files by metadata alone (HDFS can)."""
+    try:
+        return bool(fs.hasPathCapability(jpath, "fs.capability.paths.concat"))
+    except Exception:
+        return False
+
+
+def _concat_files(spark: SparkSession, fs, target, sources) -> None:
+    """Append ``sources`` to ``target`` in order and remove them (HDFS concat)."""
+    jpath_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    array = spark.sparkContext._gateway.new_array(jpath_class, len(sources))
+    for i, src in enumerate(sources):
+        array[i] = src
+    fs.concat(target, array)
+
+
+def _place_single_file(spark: SparkSession, fs, staged_dir: str, staged_file, path: str) -> None:
+    ready = _staging_sibling(path, "ready")
+    if not fs.rename(staged_file, _path(spark, ready)):
+        fs.delete(_path(spark, staged_dir), True)
+        raise IOError(f"could not move the single file staged in {staged_dir}")
+    fs.delete(_path(spark, staged_dir), True)
+    _swap_into_place(spark, ready, path)
+
+
+def _publish_by_concat(df: DataFrame, path: str) -> bool:
+    """Write parts in parallel, then join header and parts into one file.
+
+    Every task writes its own headerless part; the filesystem's concat then
+    appends the non-empty parts to a header file in part order, which on HDFS
+    is one NameNode operation that moves no data.  Returns ``False``, leaving
+    nothing behind, when the filesystem turns the concat down.
+    """
+    spark = df.sparkSession
+    staged_dir = _staging_sibling(path, "staging")
+    fs, dpath = _fs(spark, staged_dir)
+    options = {**_CSV_WRITE_OPTIONS, "header": "false"}
+    df.write.mode("errorifexists").options(**options).csv(staged_dir)
+    parts = sorted((st for st in fs.listStatus(dpath)
+                    if st.getPath().getName().startswith("part-") and st.getLen() > 0),
+                   key=lambda st: st.getPath().getName())
+    header = _path(spark, staged_dir + "/header.csv")
+    _write_small_file(fs, header, _csv_header(df.columns))
+    if parts:
+        try:
+            _concat_files(spark, fs, header, [st.getPath() for st in parts])
+        except Exception:
+            fs.delete(dpath, True)
+            return False
+    _place_single_file(spark, fs, staged_dir, header, path)
+    return True
+
+
 def publish_single_csv(df: DataFrame, path: str, order_by=None) -> None:
     """Publish ``df`` as exactly one headed CSV file at ``path``.
 
-    Rows are gathered into one task (sorted by ``order_by`` when given), written
-    to a staging folder, and the single part file is renamed to ``path``.  An
-    existing file is replaced only after the new one is complete; any failed
-    move raises.  Meant for aggregated results: the final write is one task.
+    Without ``order_by``, on a filesystem that can concatenate files (HDFS),
+    the rows are written by all tasks in parallel and joined into one file by
+    :func:`_publish_by_concat`, so incident-level exports never funnel through
+    one task.  Sorted outputs (the daily series, one row per day) and other
+    filesystems gather the rows into one task, sorted within it when asked.
+    Either way the file is staged first, an existing file is replaced only
+    after the new one is complete, and any failed move raises.
     """
     spark = df.sparkSession
+    probe_fs, probe_path = _fs(spark, path)
+    if order_by is None and _concat_capable(probe_fs, probe_path):
+        if _publish_by_concat(df, path):
+            return
     staged_dir = _staging_sibling(path, "staging")
     out = df.repartition(1)
     if order_by:
@@ -108,16 +184,8 @@ def publish_single_csv(df: DataFrame, path: str, order_by=None) -> None:
     else:
         # An empty result still publishes its header line.
         staged_file = _path(spark, staged_dir + "/part-00000-empty.csv")
-        stream = fs.create(staged_file, True)
-        header = ",".join(df.columns) + "\n"
-        stream.write(bytearray(header.encode("utf-8")))
-        stream.close()
-    ready = _staging_sibling(path, "ready")
-    if not fs.rename(staged_file, _path(spark, ready)):
-        fs.delete(dpath, True)
-        raise IOError(f"could not move the part file of {staged_dir}")
-    fs.delete(dpath, True)
-    _swap_into_place(spark, ready, path)
+        _write_small_file(fs, staged_file, _csv_header(df.columns))
+    _place_single_file(spark, fs, staged_dir, staged_file, path)
 
 
 def write_text_report(spark: SparkSession, path: str, lines: list[str]) -> None:

@@ -294,6 +294,45 @@ def test_csv_publish_and_load_round_trip(spark, scratch):
     assert got == sorted([("THEFT ", 'a, "b"'), ("x\ny", None)])
 
 
+def _append_like_hdfs(spark, fs, target, sources):
+    """Stand-in for HDFS concat on the local disk: append the parts, remove them."""
+    dst = target.toUri().getPath()
+    with open(dst, "ab") as out:
+        for src in sources:
+            local = src.toUri().getPath()
+            with open(local, "rb") as fh:
+                out.write(fh.read())
+            fs.delete(src, False)
+    crc = os.path.join(os.path.dirname(dst), "." + os.path.basename(dst) + ".crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def _refuse_concat(spark, fs, target, sources):
+    raise RuntimeError("concat refused")
+
+
+@pytest.mark.parametrize("concat", [_append_like_hdfs, _refuse_concat])
+def test_single_csv_written_in_parallel_parts(spark, scratch, monkeypatch, concat):
+    from blotter.sources import csv_scan, files, publish_single_csv
+    monkeypatch.setattr(files, "_concat_capable", lambda fs, path: True)
+    monkeypatch.setattr(files, "_concat_files", concat)
+    # invented incident rows for the test, some with commas, quotes and line breaks
+    rows = [(i, f"TYPE {i % 7}", None if i % 11 == 0 else f'desc, "{i}"\nmore')
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "id bigint, type string, description string")
+    spread = df.repartition(9, "id").union(df.where(F.lit(False)).repartition(3))
+    folder = os.path.join(scratch, "parallel-single", concat.__name__)
+    path = os.path.join(folder, "incidents.csv")
+    publish_single_csv(spread, path)
+    publish_single_csv(spread, path)
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["incidents.csv"]
+    with open(path) as fh:
+        assert fh.readline() == "id,type,description\n"
+    back = csv_scan(spark, path, "id bigint, type string, description string").collect()
+    assert sorted(tuple(r) for r in back) == sorted(rows)
+
+
 def test_hot_record_holding_a_third_of_rows(spark):
     # Invented export rows for the test: one record version repeated 300 times
     # next to 600 distinct records, all on one busy day.
