@@ -34,8 +34,14 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+# Export parts per micro-batch.  Every batch pays a fixed cost (a commit, and
+# for the revision merge a rewrite of the touched buckets), so batches take
+# many parts at once; one part per batch would mean one batch per export file.
+FILES_PER_TRIGGER = 1000
+
+
 def export_stream(spark: SparkSession, source_dir: str, file_glob: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A file stream over the export parts in ``source_dir`` matching ``file_glob``."""
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     return (spark.readStream.schema(schema)
@@ -45,7 +51,8 @@ def export_stream(spark: SparkSession, source_dir: str, file_glob: str,
 
 
 def streaming_report_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            file_glob: str = "crime_reports.parquet") -> DataFrame:
+                            file_glob: str = "crime_reports.parquet",
+                            max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Append every new (id, updated_on) record version once to a Parquet table.
 
     Repeats within and across batches are dropped by streaming de-duplication
@@ -54,7 +61,7 @@ def streaming_report_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out = out_dir or job_output_dir(spark, tables_dir, "streaming_report_ingest")
     _use_rocksdb(spark)
-    stream = export_stream(spark, tables_dir, file_glob)
+    stream = export_stream(spark, tables_dir, file_glob, max_files_per_trigger)
     query = (stream.dropDuplicates(["id", "updated_on"])
              .writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{out}/checkpoint")
@@ -79,7 +86,8 @@ def _replace_days(batch: DataFrame, batch_id: int, table: str) -> None:
 
 
 def streaming_daily_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           file_glob: str = "crime_reports.parquet") -> DataFrame:
+                           file_glob: str = "crime_reports.parquet",
+                           max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Running daily incident counts of distinct record versions, late rows included.
 
     Counts live in streaming state; each batch re-emits the totals of the days
@@ -90,7 +98,7 @@ def streaming_daily_counts(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or job_output_dir(spark, tables_dir, "streaming_daily_counts")
     _use_rocksdb(spark)
     table = f"{out}/daily"
-    stream = export_stream(spark, tables_dir, file_glob)
+    stream = export_stream(spark, tables_dir, file_glob, max_files_per_trigger)
     counts = (stream.dropDuplicates(["id", "updated_on"])
               .select(F.to_date(parse_report_time("date")).alias("date"))
               .where(F.col("date").isNotNull())
@@ -124,7 +132,8 @@ def _stream_token(spark: SparkSession, out: str) -> str:
 
 def streaming_update_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            file_glob: str = "crime_report_updates.parquet",
-                           buckets: int | None = None) -> DataFrame:
+                           buckets: int | None = None,
+                           max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Apply the revision export as a stream to the current city A table.
 
     The current table starts as ``crime_reports``.  Each micro-batch is merged
@@ -138,7 +147,7 @@ def streaming_update_merge(spark: SparkSession, tables_dir: str, out_dir: str |
         upsert.create_current(spark.read.parquet(f"{tables_dir.rstrip('/')}/crime_reports.parquet"),
                               table, buckets)
     token = _stream_token(spark, out)
-    stream = export_stream(spark, tables_dir, file_glob)
+    stream = export_stream(spark, tables_dir, file_glob, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert.merge_batch(batch, table, f"{token}-{batch_id}")

@@ -46,12 +46,13 @@ def test_ingest_and_counts_survive_batches_and_restart(spark, small_dir, scratch
     os.rename(paths[-1], held)
     out_ingest = os.path.join(scratch, "stream-ingest")
     out_counts = os.path.join(scratch, "stream-counts")
-    glob = "crime_reports-part*.parquet"
-    streaming.streaming_report_ingest(spark, src, out_ingest, file_glob=glob).count()
-    streaming.streaming_daily_counts(spark, src, out_counts, file_glob=glob).count()
+    # one export part per micro-batch, so repeats cross batch boundaries
+    one_part = {"file_glob": "crime_reports-part*.parquet", "max_files_per_trigger": 1}
+    streaming.streaming_report_ingest(spark, src, out_ingest, **one_part).count()
+    streaming.streaming_daily_counts(spark, src, out_counts, **one_part).count()
     os.rename(held, paths[-1])
-    ingested = streaming.streaming_report_ingest(spark, src, out_ingest, file_glob=glob)
-    counts = streaming.streaming_daily_counts(spark, src, out_counts, file_glob=glob)
+    ingested = streaming.streaming_report_ingest(spark, src, out_ingest, **one_part)
+    counts = streaming.streaming_daily_counts(spark, src, out_counts, **one_part)
     assert_matches_sql(ingested, streaming_sql.STREAMING_REPORT_INGEST_SQL, small_dir)
     assert_matches_sql(counts, streaming_sql.STREAMING_DAILY_COUNTS_SQL, small_dir)
 
@@ -64,8 +65,10 @@ def test_update_merge_in_batches_equals_batch_upsert(spark, small_dir, scratch):
                    os.path.join(src, "crime_reports.parquet"))
     out = os.path.join(scratch, "stream-merge")
     merged = streaming.streaming_update_merge(spark, src, out,
-                                              file_glob="crime_report_updates-part*.parquet")
+                                              file_glob="crime_report_updates-part*.parquet",
+                                              max_files_per_trigger=1)
     assert_matches_sql(merged, maintenance_sql.UPSERT_REPORT_UPDATES_SQL, small_dir)
     again = streaming.streaming_update_merge(spark, src, out,
-                                             file_glob="crime_report_updates-part*.parquet")
+                                             file_glob="crime_report_updates-part*.parquet",
+                                              max_files_per_trigger=1)
     assert again.count() == merged.count()
