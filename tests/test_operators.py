@@ -333,6 +333,16 @@ def test_single_csv_written_in_parallel_parts(spark, scratch, monkeypatch, conca
     assert sorted(tuple(r) for r in back) == sorted(rows)
 
 
+def test_concat_header_matches_spark_header(spark, scratch):
+    from blotter.sources import files
+    # column names invented for the test: one needs quoting, one holds a quote
+    df = spark.createDataFrame([(1, "a", "b")], 'plain bigint, `kind, sub` string, `say "x"` string')
+    path = os.path.join(scratch, "header-check", "one.csv")
+    files.publish_single_csv(df, path, order_by="plain")
+    with open(path) as fh:
+        assert fh.readline() == files._csv_header(df.columns)
+
+
 def test_hot_record_holding_a_third_of_rows(spark):
     # Invented export rows for the test: one record version repeated 300 times
     # next to 600 distinct records, all on one busy day.
