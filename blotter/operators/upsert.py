@@ -100,8 +100,10 @@ def merge_batch(batch: DataFrame, table_path: str, batch_id: str,
                              buckets, id_col)
         # The touched bucket numbers are at most ``buckets`` small ints: bring
         # them to the driver so the scan of the current table prunes to the
-        # touched partitions statically.
-        touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
+        # touched partitions statically.  They depend only on the batch's ids,
+        # so they come from an id-only scan, not the per-id latest versions.
+        touched = [r[0] for r in _bucketed(batch.select(id_col), buckets, id_col)
+                   .select(BUCKET_COL).distinct().collect()]
         current = spark.read.parquet(table_path).where(F.col(BUCKET_COL).isin(touched))
         merged = latest_versions(current.drop(BUCKET_COL).unionByName(incoming.drop(BUCKET_COL)),
                                  id_col, version_col)
