@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.tables import row_key, rows_with_keys, settle
+from blotter.llm.tables import keep_rows, row_key, settle
 from blotter.sources.tables import read_table
 
 #: Counters of a Misra-Gries summary: the most digests that are ever broadcast.
@@ -78,7 +78,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal texts; columns stay as they are."""
-    return rows_with_keys(docs, exact_copies(docs).where("kept"), one_each=True)
+    return keep_rows(docs, exact_copies(docs))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.tables import row_key, rows_with_keys, settle
+from blotter.llm.tables import keep_rows, row_key, settle
 from blotter.llm.text_arrays import RangeHasher, text_blocks, word_ranges
 from blotter.sources.tables import read_table
 
@@ -146,7 +146,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of ``docs`` that the classifier accepts; columns stay as they are."""
-    return rows_with_keys(docs, judged_documents(docs, labels).where("kept"))
+    return keep_rows(docs, judged_documents(docs, labels))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

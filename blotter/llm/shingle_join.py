@@ -18,11 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.components import components
-from blotter.llm.tables import row_key, rows_with_keys, settle
+from blotter.llm.tables import keep_rows, row_key, settle, split_on_keys
 from blotter.llm.text_arrays import RangeHasher, lower_ascii, mix, shingles, text_blocks, word_ranges
 from blotter.sources.tables import read_table
 
@@ -86,18 +86,41 @@ def choose_prefix(sets: np.ndarray, counts: np.ndarray, usual: float, percent: i
     order = np.lexsort((sets, seen))
     shared = -(-percent * len(sets) // 100)
     shortest = len(sets) - shared + 1
-    meets = np.cumsum(np.maximum(seen[order] - usual, 1.0))
+    meets = np.cumsum(np.maximum(seen[order] - usual, 0.0) + 0.1)
     options = [m for m in MATCHES if m <= shared]
     # reading the lists of a prefix, then comparing whole sets of those that share m shingles
-    costs = [meets[shortest + m - 2] * (1 + len(sets) / 8 / m) for m in options]
+    costs = [meets[shortest + m - 2] * (1 + len(sets) / 2 / m) for m in options]
     need = options[int(np.argmin(costs))]
     prefix = order[:shortest + need - 1]
     common = int((seen[prefix] - usual > COMMON).sum())
     return sets[prefix], need, common
 
 
-def set_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, row_key, n_shingles, signature, need, common, prefix`` of every document."""
+def _signature(found: np.ndarray) -> int | None:
+    """A 64-bit name of a whole set; ``None`` for the empty one."""
+    if not len(found):
+        return None
+    return int(mix(np.add.reduce(mix(found), keepdims=True) + np.uint64(len(found)))[0].astype(np.int64))
+
+
+def set_names(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id, row_key, n_shingles, signature`` of every document."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches, "text"):
+            out = [(len(found), _signature(found)) for found in shingle_sets(data, offsets, size)]
+            yield pa.RecordBatch.from_arrays(
+                [rows["doc_id"], rows["row_key"], *(pa.array(list(column), pa.int64()) for column in zip(*out, strict=True))],
+                ["doc_id", "row_key", "n_shingles", "signature"])
+
+    return docs.select("doc_id", row_key().alias("row_key"), "text").mapInArrow(
+        describe, "doc_id bigint, row_key bigint, n_shingles bigint, signature bigint")
+
+
+def distinct_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row per different set: ``signature, row_key, n_shingles, need, common, prefix``.
+
+    ``row_key`` names a document that has the set; ``prefix`` is in the common order.
+    """
     slots = shingle_frequencies(docs, size)
     usual = float(np.median(slots) + 4 * np.sqrt(np.median(slots)))
     shared = docs.sparkSession.sparkContext.broadcast(slots.astype(np.int32))
@@ -106,25 +129,29 @@ def set_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
         counts = shared.value
         for rows, data, offsets in text_blocks(batches, "text"):
             out = []
-            for found in shingle_sets(data, offsets, size):
+            for key, found in zip(rows["row_key"].to_pylist(), shingle_sets(data, offsets, size), strict=True):
                 if len(found):
                     prefix, need, common = choose_prefix(found, counts, usual, percent)
-                    whole = int(mix(np.add.reduce(mix(found), keepdims=True) + np.uint64(len(found)))[0].astype(np.int64))
-                    out.append((len(found), whole, need, common, prefix.astype(np.int64)))
-                else:
-                    out.append((0, None, 0, 0, None))
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], rows["row_key"],
-                 *(pa.array(list(column), kind) for column, kind in zip(zip(*out, strict=True), kinds, strict=True))],
-                ["doc_id", "row_key", "n_shingles", "signature", "need", "common", "prefix"])
+                    out.append((_signature(found), key, len(found), need, common, prefix.astype(np.int64)))
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
+            columns = list(zip(*out, strict=True)) or [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(columns, kinds, strict=True)],
+                                             ["signature", "row_key", "n_shingles", "need", "common", "prefix"])
 
-    return docs.select("doc_id", row_key().alias("row_key"), "text").mapInArrow(
-        describe, "doc_id bigint, row_key bigint, n_shingles bigint, signature bigint, need int, common int, prefix array<bigint>")
+    rows = docs.select(row_key().alias("row_key"), "text").mapInArrow(
+        describe, "signature bigint, row_key bigint, n_shingles int, need int, common int, prefix array<bigint>")
+    first = F.min(F.struct("row_key", "n_shingles", "need", "common", "prefix")).alias("x")
+    return rows.groupBy("signature").agg(first).select("signature", "x.*")
 
 
 def _candidates(percent: int, neighbours: int | None):
-    """Pairs from rows sorted by ``token, n, signature``; sizes too far apart can't match.
+    """Pairs from rows sorted by ``token, n, signature``, one per shingle that both prefixes hold.
+
+    Sets of ``n`` and ``m`` shingles are similar only if they share ``overlap`` of
+    them.  The first ``need`` that they share then lie among the first
+    ``n - overlap + need`` of the one and ``m - overlap + need`` of the other; other
+    meetings are passed over.  ``slack`` is how many more can still follow, less
+    ``overlap``.
 
     With ``neighbours``, a row meets only that many before it.  Otherwise it meets
     every earlier row of its token in another ``root``.
@@ -134,20 +161,23 @@ def _candidates(percent: int, neighbours: int | None):
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             old = 0 if rest is None else len(rest)
-            token, n, root = (rows[name].to_numpy() for name in ("token", "n", "root"))
+            token, name, n, place, need, root = (
+                rows[c].to_numpy() for c in ("token", "signature", "n", "place", "need", "root"))
             starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
             group = np.repeat(starts, np.diff(np.append(starts, len(rows))))
-            back, live = 1, np.arange(max(old, 1), len(rows))
-            while len(live) and (neighbours is None or back <= neighbours):
-                live = live[live - back >= group[live]]
-                live = live[100 * n[live - back] >= percent * n[live]]
-                pairs = live[root[live] != root[live - back]]
-                if len(pairs):
-                    left, right = rows.iloc[pairs - back], rows.iloc[pairs]
+            back, right = 1, np.arange(max(old, 1), len(rows))
+            while len(right) and (neighbours is None or back <= neighbours):
+                right = right[right - back >= group[right]]
+                right = right[100 * n[right - back] >= percent * n[right]]
+                left, both = right - back, np.minimum(need[right - back], need[right])
+                overlap = -(-percent * (n[left] + n[right]) // (100 + percent))
+                good = ((root[left] != root[right]) & (place[left] < n[left] - overlap + both)
+                        & (place[right] < n[right] - overlap + both))
+                if good.any():
+                    x, y = left[good], right[good]
                     yield pd.DataFrame({
-                        "a": np.minimum(left["signature"].to_numpy(), right["signature"].to_numpy()),
-                        "b": np.maximum(left["signature"].to_numpy(), right["signature"].to_numpy()),
-                        "need": np.minimum(left["need"].to_numpy(), right["need"].to_numpy())})
+                        "a": np.minimum(name[x], name[y]), "b": np.maximum(name[x], name[y]), "need": both[good],
+                        "slack": np.minimum(n[x] - place[x], n[y] - place[y]) - 1 - overlap[good]})
                 back += 1
             # the last token may go on in the next batch; rows too small for it are done with
             last = np.arange(group[-1], len(rows)) if len(rows) else np.empty(0, int)
@@ -156,12 +186,13 @@ def _candidates(percent: int, neighbours: int | None):
 
 
 def _pairs(sets: DataFrame, percent: int, neighbours: int | None = None) -> DataFrame:
-    """Pairs of ``sets`` that share as many prefix shingles as either of them asks for."""
-    tokens = sets.select("signature", F.col("n_shingles").cast("int").alias("n"), "need", "root", F.explode("prefix").alias("token"))
+    """Pairs of ``sets`` whose prefixes allow for enough shared shingles."""
+    tokens = sets.select("signature", F.col("n_shingles").alias("n"), "need", "root", F.posexplode("prefix").alias("place", "token"))
     met = (tokens.repartition("token").sortWithinPartitions("token", "n", "signature")
-           .mapInPandas(_candidates(percent, neighbours), "a bigint, b bigint, need int"))
-    least = F.lit(1) if neighbours else F.min("need")
-    return met.groupBy("a", "b").agg(F.count("*").alias("shared"), least.alias("need")).where("shared >= need").select("a", "b")
+           .mapInPandas(_candidates(percent, neighbours), "a bigint, b bigint, need int, slack int"))
+    shared = met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("need").alias("need"), F.min("slack").alias("slack"))
+    # neighbours need not have met at every shingle that they share
+    return shared.where("shared >= 1" if neighbours else "shared >= need AND shared + slack >= 0").select("a", "b")
 
 
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -183,7 +214,9 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, per
     pairs = settle(pairs)
     named = pairs.select(F.col("a").alias("signature")).union(pairs.select("b")).distinct().join(sets, "signature").select(
         F.col("row_key").alias("__key"), "signature")
-    texts = docs.select("text", row_key().alias("__key")).join(named, "__key").dropDuplicates(["signature"])
+    named = settle(named)
+    sought, _ = split_on_keys(docs.select("text", row_key().alias("__key")), "__key", named)
+    texts = sought.join(named, "__key").dropDuplicates(["signature"])
     items = settle(texts.select("signature", "text").mapInArrow(whole, "signature bigint, items array<bigint>"))
     left = pairs.join(items.select(F.col("signature").alias("a"), F.col("items").alias("left")), "a")
     full = left.join(items.select(F.col("signature").alias("b"), F.col("items").alias("right")), "b")
@@ -202,15 +235,14 @@ def near_copies(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     Returns ``doc_id, n_shingles, component_id, row_key``: ``component_id`` is the
     smallest id that links lead to.
     """
-    profiles = settle(set_profiles(docs, size, percent))
-    sets = (profiles.where("n_shingles > 0").groupBy("signature").agg(
-        F.min(F.struct("row_key", "n_shingles", "need", "common", "prefix")).alias("x"))
-        .select("signature", "x.*"))
+    profiles = settle(set_names(docs, size))
+    sets = settle(distinct_sets(docs, size, percent))
     dense = sets.where("common >= 8").withColumn("root", F.col("signature"))
     near = settle(_verified(docs, sets, _pairs(dense, percent, neighbours=2), size, percent))
-    roots = components(near)
-    known = sets.join(roots.withColumnRenamed("node", "signature"), "signature", "left").withColumn(
-        "root", F.coalesce("root", "signature"))
+    roots = settle(components(near).withColumnRenamed("node", "signature"))
+    linked, single = split_on_keys(sets, "signature", roots)
+    known = (linked.join(roots, "signature", "left").withColumn("root", F.coalesce("root", "signature"))
+             .unionByName(single.withColumn("root", F.col("signature"))))
     links = _verified(docs, sets, _pairs(known, percent), size, percent)
     groups = settle(components(links.union(near)))
     placed = profiles.join(groups.withColumnRenamed("node", "signature"), "signature", "left").select(
@@ -232,6 +264,8 @@ def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     Texts without words are copies of nothing and all stay.
     """
     found = near_copies(docs, size, percent)
-    group = F.struct("component_id", F.when(F.col("n_shingles") == 0, F.col("row_key")))
-    first = found.groupBy(group.alias("group")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("x"))
-    return rows_with_keys(docs, first.select("x.row_key"), one_each=True)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "place")
+    group = Window.partitionBy("component_id", F.when(F.col("n_shingles") == 0, F.col("row_key")))
+    placed = found.withColumn("place", F.monotonically_increasing_id())
+    first = placed.withColumn("kept", (F.col("n_shingles") == 0) | (order == F.min(order).over(group)))
+    return keep_rows(docs, first)
