@@ -6,9 +6,10 @@ that still holds common shingles would meet many candidates; it is lengthened by
 ``m - 1`` shingles, which obliges true partners to share ``m`` of them, with ``m``
 chosen per document by estimated cost.  Only pairs that do are compared in full.
 
-Groups with many different near copies of each other are first thinned: near
-neighbours in the order of each common shingle are compared and linked, and later
-no pair is formed inside a group that is linked already.
+Groups with many different near copies of each other are linked first through
+hubs: the sets in which a common shingle comes first have the fewest rare ones, so
+they are nearest to what the group shares, and every other set is compared with
+them alone.  Later no pair is formed inside a group that is linked already.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ CHUNK = 1 << 14
 MATCHES = (1, 2, 4, 8, 16)
 #: A shingle is common when more documents than this are expected to hold it.
 COMMON = 32
+#: Sets per common shingle that all others are compared with first.
+HUBS = 2
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -144,7 +147,7 @@ def distinct_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.groupBy("signature").agg(first).select("signature", "x.*")
 
 
-def _candidates(percent: int, neighbours: int | None):
+def _candidates(percent: int):
     """Pairs from rows sorted by ``token, n, signature``, one per shingle that both prefixes hold.
 
     Sets of ``n`` and ``m`` shingles are similar only if they share ``overlap`` of
@@ -153,8 +156,7 @@ def _candidates(percent: int, neighbours: int | None):
     meetings are passed over.  ``slack`` is how many more can still follow, less
     ``overlap``.
 
-    With ``neighbours``, a row meets only that many before it.  Otherwise it meets
-    every earlier row of its token in another ``root``.
+    A row meets every earlier row of its token in another ``root``.
     """
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -166,7 +168,7 @@ def _candidates(percent: int, neighbours: int | None):
             starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
             group = np.repeat(starts, np.diff(np.append(starts, len(rows))))
             back, right = 1, np.arange(max(old, 1), len(rows))
-            while len(right) and (neighbours is None or back <= neighbours):
+            while len(right):
                 right = right[right - back >= group[right]]
                 right = right[100 * n[right - back] >= percent * n[right]]
                 left, both = right - back, np.minimum(need[right - back], need[right])
@@ -185,14 +187,35 @@ def _candidates(percent: int, neighbours: int | None):
     return meet
 
 
-def _pairs(sets: DataFrame, percent: int, neighbours: int | None = None) -> DataFrame:
+def _hub_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each set with the first :data:`HUBS` of every prefix shingle, by its place and their name."""
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hubs = None
+        for batch in batches:
+            rows = batch if hubs is None else pd.concat([hubs, batch], ignore_index=True)
+            token, name, n = (rows[c].to_numpy() for c in ("token", "signature", "n"))
+            starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+            group = np.repeat(starts, np.diff(np.append(starts, len(rows))))
+            for hub in range(HUBS):
+                right = np.flatnonzero(np.arange(len(rows)) > group + hub)
+                left = group[right] + hub
+                near = 100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right])
+                x, y = name[left[near]], name[right[near]]
+                yield pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)}).drop_duplicates()
+            hubs = rows.iloc[group[-1]:group[-1] + HUBS] if len(rows) else None
+
+    tokens = sets.select("signature", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token"))
+    return (tokens.repartition("token").sortWithinPartitions("token", "place", "signature")
+            .mapInPandas(meet, "a bigint, b bigint").where("a <> b").distinct())
+
+
+def _pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``sets`` whose prefixes allow for enough shared shingles."""
     tokens = sets.select("signature", F.col("n_shingles").alias("n"), "need", "root", F.posexplode("prefix").alias("place", "token"))
     met = (tokens.repartition("token").sortWithinPartitions("token", "n", "signature")
-           .mapInPandas(_candidates(percent, neighbours), "a bigint, b bigint, need int, slack int"))
-    shared = met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("need").alias("need"), F.min("slack").alias("slack"))
-    # neighbours need not have met at every shingle that they share
-    return shared.where("shared >= 1" if neighbours else "shared >= need AND shared + slack >= 0").select("a", "b")
+           .mapInPandas(_candidates(percent), "a bigint, b bigint, need int, slack int"))
+    return (met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("need").alias("need"), F.min("slack").alias("slack"))
+            .where("shared >= need AND shared + slack >= 0").select("a", "b"))
 
 
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -237,8 +260,7 @@ def near_copies(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """
     profiles = settle(set_names(docs, size))
     sets = settle(distinct_sets(docs, size, percent))
-    dense = sets.where("common >= 8").withColumn("root", F.col("signature"))
-    near = settle(_verified(docs, sets, _pairs(dense, percent, neighbours=2), size, percent))
+    near = settle(_verified(docs, sets, _hub_pairs(sets.where("common >= 4"), percent), size, percent))
     roots = settle(components(near).withColumnRenamed("node", "signature"))
     linked, single = split_on_keys(sets, "signature", roots)
     known = (linked.join(roots, "signature", "left").withColumn("root", F.coalesce("root", "signature"))
