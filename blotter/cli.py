@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         result = refresh.incident_refresh_run(spark, args.tables, out_dir=args.out)
         print(f"feature table rows: {result.count()}")
-        print("completed stages: " + ", ".join(refresh.completed_stages(spark, args.out)))
+        print("completed stages: " + ", ".join(refresh.completed_stages(spark, args.tables, args.out)))
         return 0
     df = find_job(args.job)(spark, args.tables)
     if args.show:

@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 REPORT_TIME_PATTERN = "MM/dd/yyyy hh:mm:ss a"
 REPORT_TIME_REGEX = (
     r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/[0-9]{4} "
-    r"(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+    r"(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 )
 
 # Arrest date in the city B export: two-digit month and day, four-digit year.
 ARREST_DATE_PATTERN = "MM/dd/yyyy"
-ARREST_DATE_REGEX = r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/[0-9]{4}$"
+ARREST_DATE_REGEX = r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/[0-9]{4}\z"
 
 # A whole integer, optionally signed; a whole decimal number.
-INT_REGEX = r"^[+-]?[0-9]+$"
-DOUBLE_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_REGEX = r"^[+-]?[0-9]+\z"
+DOUBLE_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -1,22 +1,14 @@
 """Seasonal forecasting of many monthly series at once.
 
-* :func:`seasonal_naive_forecast` - the fixed order (0,1,0)(0,1,0)[12], whose
-  forecast has the closed form ``y[T+h-12j] + j (y[T] - y[T-12])`` with
-  ``j = ceil(h/12)``; built from windows and an equi-join, no Python.
-* :func:`sarima_models` - a stepwise seasonal ARIMA order search with
-  ``d = D = 1`` per series (Hyndman and Khandakar 2008), fitted by conditional
-  sum of squares.  Each series is a short monthly array, so the search runs as
-  a NumPy kernel in ``applyInPandas``; Spark spreads the series over tasks.
+:func:`seasonal_naive_forecast` uses the fixed order (0,1,0)(0,1,0)[12], whose
+forecast has the closed form ``y[T+h-12j] + j (y[T] - y[T-12])`` with
+``j = ceil(h/12)``; it is built from windows and an equi-join.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,367 +55,3 @@ def forecast_rmse(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (forecasts.where(F.col("actual").isNotNull())
             .groupBy(*k).agg(F.count(F.lit(1)).alias("n_test"),
                              F.sqrt(F.avg(err * err)).alias("rmse")))
-
-
-# ------------------------------------------------------- seasonal ARIMA
-
-
-def _poly_ar(coefs, step: int, size: int) -> np.ndarray:
-    """1 - c1 B^step - c2 B^2step ... as a coefficient vector."""
-    p = np.zeros(size)
-    p[0] = 1.0
-    for i, c in enumerate(coefs, start=1):
-        p[i * step] -= c
-    return p
-
-
-def _poly_ma(coefs, step: int, size: int) -> np.ndarray:
-    p = np.zeros(size)
-    p[0] = 1.0
-    for i, c in enumerate(coefs, start=1):
-        p[i * step] += c
-    return p
-
-
-def _expand(order, params, m):
-    p, q, P, Q = order
-    ar, ma = params[:p], params[p:p + q]
-    sar, sma = params[p + q:p + q + P], params[p + q + P:]
-    ar_poly = np.convolve(_poly_ar(ar, 1, p + 1), _poly_ar(sar, m, P * m + 1))
-    ma_poly = np.convolve(_poly_ma(ma, 1, q + 1), _poly_ma(sma, m, Q * m + 1))
-    return ar_poly, ma_poly
-
-
-def _residuals(w: np.ndarray, ar_poly: np.ndarray, ma_poly: np.ndarray) -> np.ndarray:
-    """Conditional residuals with zero pre-sample values.
-
-    The AR part is one convolution; the MA recursion only visits the few
-    non-zero lags of the (sparse, seasonal) MA polynomial.
-    """
-    n = len(w)
-    u = np.convolve(w, ar_poly)[:n]
-    ma_lags = [j for j in range(1, len(ma_poly)) if ma_poly[j] != 0.0]
-    if not ma_lags:
-        return u
-    ma_vals = [ma_poly[j] for j in ma_lags]
-    e = np.zeros(n)
-    for t in range(n):
-        acc = u[t]
-        for j, c in zip(ma_lags, ma_vals):
-            if t - j >= 0:
-                acc -= c * e[t - j]
-        e[t] = acc
-    return e
-
-
-def _roots_ok(poly: np.ndarray) -> bool:
-    nz = np.trim_zeros(poly, "b")
-    if len(nz) <= 1:
-        return True
-    roots = np.roots(nz[::-1])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
-
-
-def _fit_css(w: np.ndarray, order, m: int, t0: int, max_iter: int = 40):
-    """Levenberg-Marquardt on the conditional sum of squares over t >= t0."""
-    k = sum(order)
-    params = np.zeros(k)
-
-    def resid(par):
-        ar_poly, ma_poly = _expand(order, par, m)
-        return _residuals(w, ar_poly, ma_poly)[t0:]
-
-    r = resid(params)
-    ssr = float(r @ r)
-    if k == 0:
-        return params, ssr, r, None
-    lam = 1e-2
-    jac = None
-    for _ in range(max_iter):
-        eps = 1e-6
-        jac = np.empty((len(r), k))
-        for i in range(k):
-            step = np.zeros(k)
-            step[i] = eps
-            jac[:, i] = (resid(params + step) - r) / eps
-        g = jac.T @ r
-        A = jac.T @ jac
-        improved = False
-        for _ in range(10):
-            try:
-                delta = np.linalg.solve(A + lam * np.diag(np.diag(A) + 1e-12), -g)
-            except np.linalg.LinAlgError:
-                lam *= 10
-                continue
-            cand = params + delta
-            rc = resid(cand)
-            sc = float(rc @ rc)
-            if np.isfinite(sc) and sc < ssr:
-                gain = (ssr - sc) / max(ssr, 1e-300)
-                params, r, ssr = cand, rc, sc
-                lam = max(lam / 10, 1e-9)
-                improved = True
-                break
-            lam *= 10
-        if not improved or float(np.max(np.abs(delta))) < 1e-8 or gain < 1e-9:
-            break
-    return params, ssr, r, jac
-
-
-def _term_names(order, m):
-    p, q, P, Q = order
-    return ([f"ar.L{i}" for i in range(1, p + 1)] + [f"ma.L{i}" for i in range(1, q + 1)]
-            + [f"ar.S.L{m * i}" for i in range(1, P + 1)]
-            + [f"ma.S.L{m * i}" for i in range(1, Q + 1)])
-
-
-def _chi2_sf(x: float, df: int) -> float:
-    """Upper tail of the chi-square distribution (regularised gamma, series form)."""
-    if x <= 0:
-        return 1.0
-    a, z = df / 2.0, x / 2.0
-    if z < a + 1:
-        term = total = 1.0 / a
-        n = 1
-        while n < 500:
-            term *= z / (a + n)
-            total += term
-            if term < total * 1e-15:
-                break
-            n += 1
-        lower = total * math.exp(-z + a * math.log(z) - math.lgamma(a))
-        return max(0.0, 1.0 - lower)
-    # continued fraction for the upper tail
-    b = z + 1 - a
-    c = 1e300
-    d = 1 / b
-    h = d
-    for i in range(1, 500):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = 1e-300 if abs(d) < 1e-300 else d
-        c = b + an / c
-        c = 1e-300 if abs(c) < 1e-300 else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return math.exp(-z + a * math.log(z) - math.lgamma(a)) * h
-
-
-def _diagnostics(resid: np.ndarray, lags: int) -> dict:
-    n = len(resid)
-    c = resid - resid.mean()
-    den = float(c @ c)
-    if n < 3 or den == 0:
-        return {}
-    lags = max(1, min(lags, n - 1))
-    q = 0.0
-    for k in range(1, lags + 1):
-        rk = float(c[:-k] @ c[k:]) / den
-        q += rk * rk / (n - k)
-    q *= n * (n + 2)
-    s2 = den / n
-    skew = float((c ** 3).mean() / s2 ** 1.5)
-    kurt = float((c ** 4).mean() / s2 ** 2)
-    jb = n / 6.0 * (skew ** 2 + (kurt - 3) ** 2 / 4.0)
-    return {"ljung_box_lags": lags, "ljung_box_q": q, "ljung_box_p": _chi2_sf(q, lags),
-            "jarque_bera": jb, "jarque_bera_p": math.exp(-jb / 2.0), "skew": skew,
-            "kurtosis": kurt}
-
-
-def _difference(y: np.ndarray, m: int) -> np.ndarray:
-    d1 = np.diff(y)
-    return d1[m:] - d1[:-m]
-
-
-def sarima_search(y: np.ndarray, m: int = 12, max_order: int = 10, max_fits: int = 60) -> dict:
-    """Stepwise search over (p, q)(P, Q) with d = D = 1; lowest-AIC fit wins.
-
-    Every candidate is scored on the same observations (t >= t0 of the
-    differenced series).  Non-stationary or non-invertible fits are rejected.
-    """
-    w = _difference(np.asarray(y, dtype=float), m)
-    n_w = len(w)
-    t0 = min(m + 1, max(n_w // 3, 1))
-    usable = n_w - t0
-    tried: dict = {}
-
-    def feasible(order):
-        return all(0 <= o <= max_order for o in order) and sum(order) + 2 < usable
-
-    def evaluate(order):
-        if order in tried or not feasible(order) or len(tried) >= max_fits:
-            return
-        try:
-            params, ssr, resid, jac = _fit_css(w, order, m, t0)
-        except Exception as exc:  # a failing fit is reported, never fatal
-            tried[order] = {"status": f"failed: {type(exc).__name__}", "aic": None}
-            return
-        ar_poly, ma_poly = _expand(order, params, m)
-        status = "ok"
-        if not _roots_ok(ar_poly):
-            status = "nonstationary"
-        elif not _roots_ok(ma_poly):
-            status = "noninvertible"
-        k = sum(order) + 1
-        aic = usable * math.log(ssr / usable) + 2 * k if ssr > 0 else None
-        tried[order] = {"status": status, "aic": aic, "ssr": ssr, "params": params,
-                        "resid": resid, "jac": jac}
-
-    def best():
-        ok = [(v["aic"], o) for o, v in tried.items() if v["status"] == "ok" and v["aic"] is not None]
-        return min(ok) if ok else (None, None)
-
-    for start in [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]:
-        evaluate(start)
-    cur_aic, cur = best()
-    while cur is not None and len(tried) < max_fits:
-        p, q, P, Q = cur
-        moves = []
-        for dp, dq, dP, dQ in itertools.product((-1, 0, 1), repeat=4):
-            if (dp, dq, dP, dQ) == (0, 0, 0, 0):
-                continue
-            # single steps and joint (p, q) or (P, Q) steps, as the stepwise search does
-            nonzero = [x != 0 for x in (dp, dq, dP, dQ)]
-            if sum(nonzero) == 1 or (sum(nonzero) == 2 and ((dp and dq and dp == dq)
-                                                             or (dP and dQ and dP == dQ))):
-                moves.append((p + dp, q + dq, P + dP, Q + dQ))
-        for mv in moves:
-            evaluate(mv)
-        new_aic, new = best()
-        if new is None or new == cur or new_aic >= cur_aic:
-            break
-        cur, cur_aic = new, new_aic
-    return {"w": w, "t0": t0, "usable": usable, "tried": tried, "best": cur}
-
-
-def _forecast(y: np.ndarray, order, params, resid_full: np.ndarray, m: int, horizon: int):
-    """Point forecasts of y for ``horizon`` months after the end of ``y``."""
-    ar_poly, ma_poly = _expand(order, params, m)
-    w = list(_difference(y, m))
-    e = list(resid_full)
-    ys = list(y)
-    out = []
-    for _ in range(horizon):
-        t = len(w)
-        val = 0.0
-        for i in range(1, len(ar_poly)):
-            if t - i >= 0:
-                val -= ar_poly[i] * w[t - i]
-        for j in range(1, len(ma_poly)):
-            if t - j >= 0 and t - j < len(e):
-                val += ma_poly[j] * e[t - j]
-        w.append(val)
-        e.append(0.0)
-        nxt = val + ys[-1] + ys[-m] - ys[-m - 1]
-        ys.append(nxt)
-        out.append(nxt)
-    return out
-
-
-MODEL_SCHEMA = (
-    "status string, n_months int, n_train int, n_test int, p int, d int, q int, "
-    "seasonal_p int, seasonal_d int, seasonal_q int, period int, aic double, bic double, "
-    "aicc double, sigma2 double, nobs int, terms array<string>, coefficients array<double>, "
-    "std_errors array<double>, ljung_box_lags int, ljung_box_q double, ljung_box_p double, "
-    "jarque_bera double, jarque_bera_p double, skew double, kurtosis double, "
-    "candidates array<struct<p:int,q:int,seasonal_p:int,seasonal_q:int,aic:double,status:string>>, "
-    "forecast_dates array<date>, forecasts array<double>, actuals array<double>"
-)
-
-
-def _model_row(pdf: pd.DataFrame, m: int, train_share: float, max_order: int) -> dict:
-    pdf = pdf.sort_values("month_end")
-    values = pdf["mean_value"].to_numpy(dtype=float)
-    n = len(values)
-    n_train = (n * int(round(train_share * 1_000_000))) // 1_000_000
-    row = {"status": "ok", "n_months": n, "n_train": n_train, "n_test": n - n_train,
-           "d": 1, "seasonal_d": 1, "period": m}
-    train = values[:n_train]
-    if np.isnan(train).any():
-        row["status"] = "null_month"
-        return row
-    if n_train < 2 * m + 6:
-        row["status"] = "too_short"
-        return row
-    if float(np.max(train) - np.min(train)) == 0.0:
-        row["status"] = "constant"
-        return row
-    res = sarima_search(train, m, max_order)
-    row["candidates"] = [
-        {"p": o[0], "q": o[1], "seasonal_p": o[2], "seasonal_q": o[3],
-         "aic": v["aic"], "status": v["status"]} for o, v in res["tried"].items()]
-    if res["best"] is None:
-        row["status"] = "no_valid_model"
-        return row
-    order = res["best"]
-    fit = res["tried"][order]
-    usable = res["usable"]
-    k = sum(order)
-    ssr = fit["ssr"]
-    sigma2 = ssr / max(usable - k, 1)
-    se = [None] * k
-    if k and fit["jac"] is not None:
-        cov = sigma2 * np.linalg.pinv(fit["jac"].T @ fit["jac"])
-        se = [float(math.sqrt(v)) if v > 0 else None for v in np.diag(cov)]
-    kk = k + 1
-    aic = fit["aic"]
-    row.update({
-        "p": order[0], "q": order[1], "seasonal_p": order[2], "seasonal_q": order[3],
-        "aic": aic, "bic": usable * math.log(ssr / usable) + math.log(usable) * kk,
-        "aicc": aic + (2 * kk * (kk + 1)) / (usable - kk - 1) if usable - kk - 1 > 0 else None,
-        "sigma2": sigma2, "nobs": usable, "terms": _term_names(order, m),
-        "coefficients": [float(x) for x in fit["params"]], "std_errors": se,
-    })
-    row.update(_diagnostics(fit["resid"], min(10, usable // 5 or 1)))
-    ar_poly, ma_poly = _expand(order, fit["params"], m)
-    full_resid = _residuals(res["w"], ar_poly, ma_poly)
-    horizon = n - n_train
-    row["forecasts"] = _forecast(train, order, fit["params"], full_resid, m, horizon)
-    row["forecast_dates"] = list(pdf["month_end"].iloc[n_train:])
-    row["actuals"] = [None if np.isnan(v) else float(v) for v in values[n_train:]]
-    return row
-
-
-def sarima_models(monthly: DataFrame, keys: Sequence[str], period: int = 12,
-                  train_share: float = 0.8, max_order: int = 10) -> DataFrame:
-    """One row per series: the selected seasonal ARIMA model, its fit and its forecast.
-
-    Trains on the first floor(0.8 n) months and forecasts exactly the held-out
-    months.  Series that are too short, constant or have NULL training months
-    get a status row instead of failing the job.
-    """
-    k = _keys(keys)
-    schema = (", ".join(f"`{c}` string" for c in k) + ", " if k else "") + MODEL_SCHEMA
-    names = [c.strip().split(" ")[0] for c in _split_top(MODEL_SCHEMA)]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = _model_row(pdf, period, train_share, max_order)
-        for c in k:
-            row[c] = pdf[c].iloc[0]
-        return pd.DataFrame([{c: row.get(c) for c in k + names}])
-
-    cols = [F.col(c).cast("string").alias(c) for c in k]
-    return monthly.select(*cols, "month_end", F.col("mean_value").cast("double")) \
-        .groupBy(*k).applyInPandas(run, schema)
-
-
-def _split_top(schema: str) -> list[str]:
-    """Split a DDL field list on top-level commas."""
-    parts, depth, cur = [], 0, ""
-    for ch in schema:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    if cur.strip():
-        parts.append(cur)
-    return parts

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import WEEKDAY_NAMES, week_end_sunday
 
-MAX_BROADCAST_RULES = 10_000
-
 
 def _keys(keys: Sequence[str]) -> list[str]:
     return list(keys)
@@ -78,21 +76,16 @@ def rule_counts(incidents: DataFrame, rules: DataFrame) -> DataFrame:
     """Daily counts for every category rule in one pass.
 
     ``incidents`` has ``source, date, type``; ``rules`` has ``rule_id, source,
-    label, mode, pattern, upper_case``.  The rules table is configuration of a
-    checked, bounded size, so it is broadcast and joined on ``source``; each
-    incident row meets only its own source's rules before the daily aggregate.
+    label, mode, pattern, upper_case``.  Incidents are first counted per source,
+    offence text and day, so the rules meet that small table and not each incident.
     """
-    n_rules = rules.count()
-    if n_rules > MAX_BROADCAST_RULES:
-        raise ValueError(f"{n_rules} category rules exceed the supported {MAX_BROADCAST_RULES}")
     r = rules.select("rule_id", F.col("source").alias("rule_source"), "label", "mode",
                      "pattern", "upper_case")
-    joined = (incidents.where(F.col("date").isNotNull())
-              .join(F.broadcast(r), F.col("source") == F.col("rule_source")))
-    matched = joined.where(rule_matches(F.col("type"), F.col("mode"), F.col("pattern"),
-                                        F.col("upper_case")) == F.lit(True))
-    return (matched.groupBy("rule_id", "source", "label", "date")
-            .agg(F.count(F.lit(1)).alias("value")))
+    per_type = (incidents.where(F.col("date").isNotNull())
+                .groupBy("source", "type", "date").agg(F.count(F.lit(1)).alias("n")))
+    matched = per_type.join(r, (F.col("source") == F.col("rule_source")) & rule_matches(
+        F.col("type"), F.col("mode"), F.col("pattern"), F.col("upper_case")))
+    return matched.groupBy("rule_id", "source", "label", "date").agg(F.sum("n").alias("value"))
 
 
 def align(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("label",),

@@ -1,16 +1,10 @@
-"""Keeping a current table of records up to date from batches of revisions.
+"""Current tables of records, kept as snapshots that are never changed.
 
-The current table holds one row per record id, partitioned into hash buckets
-of the id.  Merging a batch rewrites only the buckets the batch touches:
-
-1. the batch is reduced to the latest version per id;
-2. the touched buckets of the current table are read (partition pruning) and
-   merged with it, again keeping the latest version per id;
-3. the merged buckets are written to a staging folder named after the batch,
-   so a stopped run resumes from the staged result instead of a half-replaced
-   table;
-4. the staged buckets replace their partitions with a dynamic partition
-   overwrite, and the batch is recorded as applied.
+A table is a folder of numbered snapshots.  Merging a batch of revisions reads
+the newest one, keeps the latest version of every id, and writes the result once
+as the next snapshot.  It appears under its final name only when it is complete,
+so a stopped merge leaves the table as it was, and a result read earlier stays
+readable after later merges.
 
 "Latest" is decided by the parsed version time, so replaying a batch, or
 receiving an older version late, never lets an older version win.
@@ -18,101 +12,74 @@ receiving an older version late, never lets an older version win.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import latest_versions
-from blotter.sources.files import _fs, _staging_sibling, _swap_into_place, path_exists
-
-BUCKET_COL = "_bucket"
-# Target input bytes per bucket when the bucket count is derived from the data.
-BUCKET_TARGET_BYTES = 256 * 1024 * 1024
-MIN_BUCKETS = 8
-
+from blotter.sources.files import _fs, _path, _staging_sibling, path_exists
 
-def _bucketed(df: DataFrame, buckets: int, id_col: str) -> DataFrame:
-    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int"))
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET_COL)
 
-
-def _input_bytes(df: DataFrame) -> int:
-    spark = df.sparkSession
-    total = 0
-    for path in df.inputFiles():
+def input_stamp(spark: SparkSession, *paths: str) -> str:
+    """A name for the present content of input datasets: paths, sizes and times of change."""
+    keys = []
+    for path in paths:
         fs, jpath = _fs(spark, path)
-        total += int(fs.getFileStatus(jpath).getLen())
-    return total
+        summary, status = fs.getContentSummary(jpath), fs.getFileStatus(jpath)
+        keys.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(keys).encode("utf-8")).hexdigest()[:16]
 
 
-def bucket_count(df: DataFrame) -> int:
-    """A power-of-two bucket count giving about BUCKET_TARGET_BYTES of input per bucket."""
-    need = max(MIN_BUCKETS, -(-_input_bytes(df) // BUCKET_TARGET_BYTES))
-    return 1 << (need - 1).bit_length()
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """The dataset at ``path``, written from ``df`` unless it is there already.
 
+    Two jobs may write the same path at once: the first to finish wins, and the
+    other one's copy is dropped.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        staged = _staging_sibling(path, "staging")
+        df.write.mode("errorifexists").parquet(staged)
+        jvm = spark.sparkContext._jvm
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            _fs(spark, path)[0].getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(_path(spark, staged), _path(spark, path), no_options)
+        except Exception:
+            _fs(spark, staged)[0].delete(_path(spark, staged), True)
+            if not path_exists(spark, path):
+                raise
+    return spark.read.parquet(path)
+
+
+def snapshots(spark: SparkSession, table_path: str) -> list[str]:
+    """Names of the complete snapshots, oldest first: ``v<number>-<batch>``."""
+    fs, jpath = _fs(spark, table_path)
+    if not fs.exists(jpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(name for name in names if name.startswith("v") and ".staging-" not in name)
 
-def table_buckets(spark: SparkSession, table_path: str) -> int:
-    """The bucket count a current table was created with."""
-    fs, jpath = _fs(spark, f"{table_path}/_buckets")
-    stream = fs.open(jpath)
-    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    stream.close()
-    return int(text.strip())
 
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest snapshot."""
+    return spark.read.parquet(f"{table_path}/{snapshots(spark, table_path)[-1]}")
 
-def create_current(base: DataFrame, table_path: str, buckets: int | None = None,
-                   id_col: str = "id", version_col: str = "updated_on") -> int:
-    """Initialise the current table from a base export (latest version per id).
 
-    Without an explicit ``buckets`` the count follows the base export's size;
-    it is recorded with the table, since every later merge must use the same.
-    """
-    spark = base.sparkSession
-    buckets = buckets or bucket_count(base)
-    latest = _bucketed(latest_versions(base, id_col, version_col), buckets, id_col)
-    staged = _staging_sibling(table_path, "staging")
-    # one task per bucket, so each bucket is one file rather than one per task
-    (latest.repartition(F.col(BUCKET_COL)).write.mode("errorifexists")
-     .partitionBy(BUCKET_COL).parquet(staged))
-    fs, jpath = _fs(spark, f"{staged}/_buckets")
-    stream = fs.create(jpath, True)
-    stream.write(bytearray(str(buckets).encode("utf-8")))
-    stream.close()
-    _swap_into_place(spark, staged, table_path)
-    return buckets
+def create_current(base: DataFrame, table_path: str, id_col: str = "id", version_col: str = "updated_on") -> None:
+    """Start a table from a base export (latest version per id)."""
+    write_once(latest_versions(base, id_col, version_col), f"{table_path}/v00000000-base")
 
 
 def merge_batch(batch: DataFrame, table_path: str, batch_id: str,
                 id_col: str = "id", version_col: str = "updated_on") -> bool:
     """Merge ``batch`` into the current table; returns False when already applied."""
     spark = batch.sparkSession
-    buckets = table_buckets(spark, table_path)
-    applied = f"{table_path}/_applied/{batch_id}"
-    if path_exists(spark, applied):
+    known = snapshots(spark, table_path)
+    if any(name.partition("-")[2] == batch_id for name in known):
         return False
-    stage = f"{table_path}.stages/{batch_id}"
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
-        cols = [c for c in spark.read.parquet(table_path).columns if c != BUCKET_COL]
-        incoming = _bucketed(latest_versions(batch.select(*cols), id_col, version_col),
-                             buckets, id_col)
-        # The touched bucket numbers are at most ``buckets`` small ints: bring
-        # them to the driver so the scan of the current table prunes to the
-        # touched partitions statically.  They depend only on the batch's ids,
-        # so they come from an id-only scan, not the per-id latest versions.
-        touched = [r[0] for r in _bucketed(batch.select(id_col), buckets, id_col)
-                   .select(BUCKET_COL).distinct().collect()]
-        current = spark.read.parquet(table_path).where(F.col(BUCKET_COL).isin(touched))
-        merged = latest_versions(current.drop(BUCKET_COL).unionByName(incoming.drop(BUCKET_COL)),
-                                 id_col, version_col)
-        (_bucketed(merged, buckets, id_col).repartition(F.col(BUCKET_COL))
-         .write.mode("overwrite").parquet(stage))
-    staged = spark.read.parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(table_path))
-    fs, jpath = _fs(spark, applied)
-    fs.create(jpath, True).close()
-    fs.delete(_fs(spark, stage)[1], True)
+    current = spark.read.parquet(f"{table_path}/{known[-1]}")
+    merged = latest_versions(current.unionByName(batch.select(*current.columns)), id_col, version_col)
+    write_once(merged, f"{table_path}/v{len(known):08d}-{batch_id}")
     return True

@@ -9,7 +9,7 @@ date fails to parse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import day_of_week, with_calendar_features
@@ -262,3 +262,31 @@ def recent_rolling_trend(spark: SparkSession, tables_dir: str, days: int = 90) -
     w = series.series_window(())
     with_mean = table.withColumn("rolling_7", series.rolling_mean("crime_count", 7, w))
     return with_mean.orderBy(F.col("date").desc()).limit(days)
+
+
+def offence_type_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offence types per city and year: incidents, share, rank and change on the year before."""
+    dated = build_merge_city_incidents(spark, tables_dir).where(F.col("date").isNotNull())
+    counts = dated.groupBy("source", F.year("date").alias("year"), "type").agg(F.count(F.lit(1)).alias("incidents"))
+    year = Window.partitionBy("source", "year")
+    before = Window.partitionBy("source", "type").orderBy("year").rangeBetween(-1, -1)
+    return counts.select(
+        "source", "year", "type", "incidents",
+        (F.col("incidents") / F.sum("incidents").over(year)).alias("share"),
+        F.rank().over(year.orderBy(F.col("incidents").desc())).alias("rank"),
+        (F.col("incidents") - F.max("incidents").over(before)).alias("change"))
+
+
+#: Offences that both cities record, however they word them.
+SHARED_CATEGORIES = {"assault": "ASSAULT|BATTERY", "theft": "LARCENY|THEFT", "drugs": "^(NARCOTICS|DRUG)"}
+
+
+def shared_category_series(spark: SparkSession, tables_dir: str,
+                           rules: dict[str, str] | None = None) -> DataFrame:
+    """Daily counts per shared category and city; a row counts in every category it matches."""
+    texts = {"crime_reports": build_parse_reports_droplist(spark, tables_dir).select("date", F.col("primary_type").alias("type")),
+             "arrests": build_parse_arrests_positional(spark, tables_dir).select("date", F.col("type_desc").alias("type"))}
+    found = {label: F.regexp_like(F.col("type"), F.lit(rule)) for label, rule in (rules or SHARED_CATEGORIES).items()}
+    counted = [series.labelled_counts(rows.withColumn("date", F.to_date("date")), found).select(
+        F.col("label").alias("category"), F.lit(source).alias("source"), "date", "value") for source, rows in texts.items()]
+    return counted[0].unionByName(counted[1])

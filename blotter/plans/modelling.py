@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import with_calendar_features
+from blotter.functions.parsing import parse_report_time
 from blotter.operators import models as M
 from blotter.operators import series
+from blotter.operators.upsert import input_stamp
 from blotter.plans.cities import build_daily_feature_table, lag_feature_table
 from blotter.plans.shared import memo
 from blotter.session import job_output_dir
+from blotter.sources import read_table
+from blotter.sources.files import path_exists
 
 SUITE = ("linear", "forest", "boosting")
 
@@ -174,7 +178,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             M.save_model(model, path)
             loaded = M.load_model(path)
         except Exception as exc:  # an unavailable model is reported, the others carry on
-            rows.append((name, False, f"{type(exc).__name__}: {exc}"[:1000], None))
+            rows.append((name, False, f"{type(exc).__name__}: {exc}", None))
             continue
         a = model.transform(table).select("date", F.col("prediction").alias("a"))
         b = loaded.transform(table).select("date", F.col("prediction").alias("b"))
@@ -186,6 +190,47 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "same_predictions boolean")
 
 
+def saved_models(spark: SparkSession, tables_dir: str) -> str:
+    """The folder with every model fitted on the present exports; only missing ones are fitted."""
+    inputs = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("crime_reports", "arrests")]
+    folder = f"{_model_dir(spark, tables_dir)}/{input_stamp(spark, *inputs)}"
+    if not all(path_exists(spark, f"{folder}/{name}") for name in [*SUITE, "final"]):
+        for name, model in _all_models(spark, tables_dir).items():
+            if not path_exists(spark, f"{folder}/{name}"):
+                M.save_model(model, f"{folder}/{name}")
+    return folder
+
+
+def score_dates(spark: SparkSession, folder: str, dates: DataFrame, models: list[str]) -> DataFrame:
+    """Whole incidents that each saved model in ``models`` predicts for ``dates``.
+
+    A model that cannot be loaded gives its rows with the message in ``error``.
+    """
+    features = with_calendar_features(dates.select("date")).withColumn("crime_count", F.lit(0).cast("bigint"))
+    scored = []
+    for name in models:
+        try:
+            rows = M.load_model(f"{folder}/{name}").transform(features).select(
+                "date", F.col("prediction").cast("bigint").alias("predicted"), F.lit(None).cast("string").alias("error"))
+        except Exception as exc:  # reported in the model's rows, the others carry on
+            rows = dates.select("date", F.lit(None).cast("bigint").alias("predicted"),
+                                F.lit(f"{type(exc).__name__}: {exc}").alias("error"))
+        scored.append(rows.select(F.lit(name).alias("model"), "date", "predicted", "error"))
+    result = scored[0]
+    for rows in scored[1:]:
+        result = result.unionByName(rows)
+    return result
+
+
+def predict_with_chosen_model(spark: SparkSession, tables_dir: str, dates: DataFrame | None = None,
+                              models: list[str] | None = None) -> DataFrame:
+    """Score a table of dates with the chosen models, by default the days on which revisions were made."""
+    if dates is None:
+        updates = read_table(spark, tables_dir, "crime_report_updates")
+        dates = updates.select(F.to_date(parse_report_time("updated_on")).alias("date")).where("date IS NOT NULL").distinct()
+    return score_dates(spark, saved_models(spark, tables_dir), dates, models or [*SUITE, "final"])
+
+
 def dashboard_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each saved model scored on every day: rounded R^2, MAE, RMSE and a rank.
 
@@ -194,10 +239,8 @@ def dashboard_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     error and NULL metrics; the others carry on.  Each model's metrics are one
     aggregate over the scored days, so only four small rows are collected.
     """
-    folder = _model_dir(spark, tables_dir)
+    folder = saved_models(spark, tables_dir)
     table = _features(spark, tables_dir)
-    for name, model in _all_models(spark, tables_dir).items():
-        M.save_model(model, f"{folder}/{name}")
     rows = []
     for name in list(SUITE) + ["final"]:
         try:
@@ -205,7 +248,7 @@ def dashboard_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
             m = M.regression_metrics(model.transform(table), "crime_count").first()
             rows.append((name, m["r2"], m["mae"], m["rmse"], None))
         except Exception as exc:  # reported as an error row, the other models carry on
-            rows.append((name, None, None, None, f"{type(exc).__name__}: {exc}"[:1000]))
+            rows.append((name, None, None, None, f"{type(exc).__name__}: {exc}"))
     metrics = spark.createDataFrame(rows, "model string, r2 double, mae double, rmse double, "
                                           "error string")
     rounded = metrics.select("model", F.round("r2", 3).alias("r2"), F.round("mae", 2).alias("mae"),

@@ -59,12 +59,6 @@ def build_seasonal_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.seasonal_naive_forecast(build_monthly_means(spark, tables_dir), KEYS)
 
 
-def build_sarima_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasting.sarima_models(build_monthly_means(spark, tables_dir), KEYS)
-
-
-# -------------------------------------------------------------------- jobs
-
 def merged_scope_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both cities added per category on the days both report (others dropped)."""
     return build_merged_scope_series(spark, tables_dir)
@@ -202,62 +196,3 @@ def seasonal_random_walk_forecast(spark: SparkSession, tables_dir: str) -> DataF
 def forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of the seasonal random-walk forecast over each series' held-out months."""
     return forecasting.forecast_rmse(build_seasonal_naive(spark, tables_dir), KEYS)
-
-
-def seasonal_order_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every seasonal ARIMA order tried per series, with its AIC; the chosen one flagged."""
-    models = build_sarima_models(spark, tables_dir)
-    cands = models.select("scope", "label", "p", "q", "seasonal_p", "seasonal_q",
-                          F.explode("candidates").alias("c"))
-    chosen = ((F.col("c.p") == F.col("p")) & (F.col("c.q") == F.col("q"))
-              & (F.col("c.seasonal_p") == F.col("seasonal_p"))
-              & (F.col("c.seasonal_q") == F.col("seasonal_q")))
-    return cands.select(
-        "scope", "label", F.col("c.p").alias("p"), F.lit(1).alias("d"), F.col("c.q").alias("q"),
-        F.col("c.seasonal_p").alias("seasonal_p"), F.lit(1).alias("seasonal_d"),
-        F.col("c.seasonal_q").alias("seasonal_q"), F.lit(12).alias("period"),
-        F.col("c.aic").alias("aic"), F.col("c.status").alias("status"),
-        F.coalesce(chosen, F.lit(False)).alias("selected"))
-
-
-def seasonal_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The selected model per series: orders, coefficients, errors, criteria, diagnostics."""
-    return build_sarima_models(spark, tables_dir).drop(
-        "candidates", "forecast_dates", "forecasts", "actuals")
-
-
-def seasonal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out months forecast by each series' selected seasonal ARIMA model."""
-    return _forecast_rows(build_sarima_models(spark, tables_dir))
-
-
-def _forecast_rows(models: DataFrame) -> DataFrame:
-    models = models.where(F.col("status") == "ok")
-    z = F.arrays_zip("forecast_dates", "forecasts", "actuals")
-    return models.select("scope", "label", F.explode(z).alias("f")).select(
-        "scope", "label", F.col("f.forecast_dates").alias("month_end"),
-        F.col("f.actuals").alias("actual"), F.col("f.forecasts").alias("forecast"))
-
-
-def seasonal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All nine series in one job: tests, split, order search, forecast and its RMSE.
-
-    One row per series with the stationarity p-values, the chosen seasonal
-    ARIMA order, its held-out RMSE and that of the seasonal random walk.
-    """
-    # The order search is the expensive step: materialise it once (reliably,
-    # in the checkpoint folder) and derive both the summary and the forecast.
-    ensure_checkpoint_dir(spark)
-    models = build_sarima_models(spark, tables_dir).checkpoint(eager=True)
-    fc = _forecast_rows(models)
-    sarima_err = forecasting.forecast_rmse(fc, KEYS).select(
-        "scope", "label", F.col("rmse").alias("sarima_rmse"))
-    naive_err = forecasting.forecast_rmse(build_seasonal_naive(spark, tables_dir), KEYS).select(
-        "scope", "label", F.col("rmse").alias("naive_rmse"))
-    adf = adf_stationarity(spark, tables_dir).groupBy("scope", "label").agg(
-        F.max(F.when(F.col("variant") == "level", F.col("p_value"))).alias("adf_level_p"),
-        F.max(F.when(F.col("variant") == "seasonal_diff", F.col("p_value"))).alias("adf_seasonal_diff_p"))
-    base = models.select("scope", "label", "status", "n_months", "n_train", "n_test", "p", "q",
-                         "seasonal_p", "seasonal_q", "aic")
-    return (base.join(adf, list(KEYS), "left").join(sarima_err, list(KEYS), "left")
-            .join(naive_err, list(KEYS), "left"))

@@ -23,8 +23,9 @@ from blotter.plans.cities import (
     build_report_daily_series,
 )
 from blotter.session import job_output_dir
-from blotter.sources import publish_single_csv, read_table, write_parquet_replacing
-from blotter.sources.files import _fs, path_exists
+from blotter.operators.upsert import input_stamp
+from blotter.sources import publish_single_csv, read_table
+from blotter.sources.files import _fs, _swap_into_place, path_exists
 
 STAGES = ["clean_reports", "clean_arrests", "merge_city_incidents", "merged_daily_counts",
           "daily_feature_table", "calendar_model_suite"]
@@ -75,7 +76,16 @@ def _stage(spark: SparkSession, name: str, tables_dir: str, out: str) -> None:
         df = train_calendar_suite(read("daily_feature_table"), f"{out}/models")
     else:
         raise ValueError(f"unknown stage {name!r}")
-    write_parquet_replacing(df, f"{out}/{name}")
+    # a stopped run's half-written stage has this name too and is written over
+    staged = f"{out}/_writing/{name}"
+    df.write.mode("overwrite").parquet(staged)
+    _swap_into_place(spark, staged, f"{out}/{name}")
+
+
+def run_folder(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """The folder of the run over the present content of both exports."""
+    inputs = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("crime_reports", "arrests")]
+    return f"{out_dir}/{input_stamp(spark, *inputs)}"
 
 
 def incident_refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -84,9 +94,10 @@ def incident_refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     ``stop_after`` ends the run after the named stage, as a scheduler's
     time-boxed slot would; the next call carries on from there, and the
-    output of the last finished stage is returned meanwhile.
+    output of the last finished stage is returned meanwhile.  When an export has
+    changed since, a new run begins in a folder of its own.
     """
-    out = out_dir or job_output_dir(spark, tables_dir, "incident_refresh_run")
+    out = run_folder(spark, tables_dir, out_dir or job_output_dir(spark, tables_dir, "incident_refresh_run"))
     last = None
     for name in STAGES:
         marker = f"{out}/_stages/{name}.done"
@@ -101,7 +112,9 @@ def incident_refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out}/{'daily_feature_table' if finished else last}")
 
 
-def completed_stages(spark: SparkSession, out_dir: str) -> list[str]:
+def completed_stages(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
+    """Stages finished for the present content of the exports."""
+    out_dir = run_folder(spark, tables_dir, out_dir)
     return [s for s in STAGES if path_exists(spark, f"{out_dir}/_stages/{s}.done")]
 
 

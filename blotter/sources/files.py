@@ -123,55 +123,65 @@ def _place_single_file(spark: SparkSession, fs, staged_dir: str, staged_file, pa
     _swap_into_place(spark, ready, path)
 
 
-def _publish_by_concat(df: DataFrame, path: str) -> bool:
+def _append_files(spark: SparkSession, fs, target, sources) -> None:
+    """Copy the bytes of ``sources`` to the end of ``target``, for filesystems that cannot join files."""
+    copy = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    joined = _path(spark, target.toString() + ".joined")
+    out = fs.create(joined, True)
+    for part in [target, *sources]:
+        source = fs.open(part)
+        copy(source, out, 1 << 20, False)
+        source.close()
+    out.close()
+    fs.delete(target, False)
+    fs.rename(joined, target)
+
+
+def _publish_parts(df: DataFrame, path: str) -> None:
     """Write parts in parallel, then join header and parts into one file.
 
-    Every task writes its own headerless part; the filesystem's concat then
-    appends the non-empty parts to a header file in part order, which on HDFS
-    is one NameNode operation that moves no data.  Returns ``False``, leaving
-    nothing behind, when the filesystem turns the concat down.
+    Every task writes its own headerless part.  Where the filesystem can, its
+    concat joins them in one metadata operation; where it cannot or refuses, the
+    bytes of the finished parts are appended.  Rows are never computed again.
     """
     spark = df.sparkSession
     staged_dir = _staging_sibling(path, "staging")
     fs, dpath = _fs(spark, staged_dir)
     options = {**_CSV_WRITE_OPTIONS, "header": "false"}
     df.write.mode("errorifexists").options(**options).csv(staged_dir)
-    parts = sorted((st for st in fs.listStatus(dpath)
-                    if st.getPath().getName().startswith("part-") and st.getLen() > 0),
-                   key=lambda st: st.getPath().getName())
+    parts = [st.getPath() for st in sorted(
+        (st for st in fs.listStatus(dpath) if st.getPath().getName().startswith("part-") and st.getLen() > 0),
+        key=lambda st: st.getPath().getName())]
     header = _path(spark, staged_dir + "/header.csv")
     _write_small_file(fs, header, _csv_header(df.columns))
-    if parts:
+    joined = False
+    if parts and _concat_capable(fs, dpath):
         try:
-            _concat_files(spark, fs, header, [st.getPath() for st in parts])
+            _concat_files(spark, fs, header, parts)
+            joined = True
         except Exception:
-            fs.delete(dpath, True)
-            return False
+            joined = False
+    if parts and not joined:
+        _append_files(spark, fs, header, parts)
     _place_single_file(spark, fs, staged_dir, header, path)
-    return True
 
 
 def publish_single_csv(df: DataFrame, path: str, order_by=None) -> None:
     """Publish ``df`` as exactly one headed CSV file at ``path``.
 
-    Without ``order_by``, on a filesystem that can concatenate files (HDFS),
-    the rows are written by all tasks in parallel and joined into one file by
-    :func:`_publish_by_concat`, so incident-level exports never funnel through
-    one task.  Sorted outputs (the daily series, one row per day) and other
-    filesystems gather the rows into one task, sorted within it when asked.
-    Either way the file is staged first, an existing file is replaced only
-    after the new one is complete, and any failed move raises.
+    Without ``order_by`` the rows are written by all tasks in parallel and joined
+    by :func:`_publish_parts`, so incident-level exports never funnel through one
+    task.  Sorted outputs (the daily series, one row per day) are gathered into
+    one task.  Either way the file is staged first, an existing file is replaced
+    only after the new one is complete, and any failed move raises.
     """
     spark = df.sparkSession
-    probe_fs, probe_path = _fs(spark, path)
-    if order_by is None and _concat_capable(probe_fs, probe_path):
-        if _publish_by_concat(df, path):
-            return
+    if not order_by:
+        _publish_parts(df, path)
+        return
     staged_dir = _staging_sibling(path, "staging")
-    out = df.repartition(1)
-    if order_by:
-        cols = [order_by] if isinstance(order_by, str) else list(order_by)
-        out = out.sortWithinPartitions(*cols)
+    cols = [order_by] if isinstance(order_by, str) else list(order_by)
+    out = df.repartition(1).sortWithinPartitions(*cols)
     out.write.mode("errorifexists").options(**_CSV_WRITE_OPTIONS).csv(staged_dir)
     fs, dpath = _fs(spark, staged_dir)
     parts = [st.getPath() for st in fs.listStatus(dpath)

@@ -16,13 +16,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema=None, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV file or folder of parts, every column as text.
 
     Quoted fields may span lines; leading and trailing spaces are kept, since
-    a trailing space is part of an exported value.
+    a trailing space is part of an exported value.  Without ``multi_line`` no
+    field may hold a line break, and large files are split over tasks.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True)
+    reader = (spark.read.option("header", True).option("multiLine", multi_line)
               .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:

@@ -74,6 +74,7 @@ def streaming_report_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
 def _replace_days(batch: DataFrame, batch_id: int, table: str) -> None:
     """Upsert re-emitted daily totals: changed days replace their old rows."""
     spark = batch.sparkSession
+    batch = batch.persist()  # used twice below; the state behind it must run once
     stage = f"{table}.stages/{batch_id}"
     if not path_exists(spark, f"{stage}/_SUCCESS"):
         if path_exists(spark, table):
@@ -83,6 +84,7 @@ def _replace_days(batch: DataFrame, batch_id: int, table: str) -> None:
             merged = batch
         merged.write.mode("overwrite").parquet(stage)
     _swap_into_place(spark, stage, table)
+    batch.unpersist()
 
 
 def streaming_daily_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -132,20 +134,19 @@ def _stream_token(spark: SparkSession, out: str) -> str:
 
 def streaming_update_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            file_glob: str = "crime_report_updates.parquet",
-                           buckets: int | None = None,
                            max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Apply the revision export as a stream to the current city A table.
 
     The current table starts as ``crime_reports``.  Each micro-batch is merged
     with :func:`blotter.operators.upsert.merge_batch`: the latest version per
     id wins, so an older version arriving late never overwrites a newer one,
-    and a replayed batch is recognised by its marker and skipped.
+    and a replayed batch is recognised by its snapshot and skipped.  A changed
+    ``crime_reports`` starts a new table and reads the revisions again.
     """
-    out = out_dir or job_output_dir(spark, tables_dir, "streaming_update_merge")
+    base = f"{tables_dir.rstrip('/')}/crime_reports.parquet"
+    out = (out_dir or job_output_dir(spark, tables_dir, "streaming_update_merge")) + f"/{upsert.input_stamp(spark, base)}"
     table = f"{out}/current"
-    if not path_exists(spark, table):
-        upsert.create_current(spark.read.parquet(f"{tables_dir.rstrip('/')}/crime_reports.parquet"),
-                              table, buckets)
+    upsert.create_current(spark.read.parquet(base), table)
     token = _stream_token(spark, out)
     stream = export_stream(spark, tables_dir, file_glob, max_files_per_trigger)
 

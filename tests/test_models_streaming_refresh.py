@@ -97,9 +97,29 @@ def test_missing_feature_columns_fail(spark):
 def test_refresh_run_resumes(spark, small_dir, scratch):
     out = os.path.join(scratch, "refresh-resume")
     refresh.incident_refresh_run(spark, small_dir, out_dir=out, stop_after="merged_daily_counts")
-    assert refresh.completed_stages(spark, out) == refresh.STAGES[:4]
-    first_marker = os.path.getmtime(os.path.join(out, "_stages", "clean_reports.done"))
+    assert refresh.completed_stages(spark, small_dir, out) == refresh.STAGES[:4]
+    first_marker = os.path.getmtime(os.path.join(refresh.run_folder(spark, small_dir, out), "_stages", "clean_reports.done"))
     result = refresh.incident_refresh_run(spark, small_dir, out_dir=out)
-    assert refresh.completed_stages(spark, out) == refresh.STAGES
-    assert os.path.getmtime(os.path.join(out, "_stages", "clean_reports.done")) == first_marker
+    assert refresh.completed_stages(spark, small_dir, out) == refresh.STAGES
+    assert os.path.getmtime(os.path.join(refresh.run_folder(spark, small_dir, out), "_stages", "clean_reports.done")) == first_marker
     assert_matches_sql(result, refresh_sql.INCIDENT_REFRESH_RUN_SQL, small_dir)
+
+
+def test_refresh_follows_changed_exports(spark, small_dir, scratch):
+    tables, out = f"{scratch}/refresh-tables", f"{scratch}/refresh-changed"
+    spark.read.parquet(f"{small_dir}/arrests.parquet").write.parquet(f"{tables}/arrests.parquet")
+    reports = spark.read.parquet(f"{small_dir}/crime_reports.parquet")
+    totals = []
+    for size in (400, 100):
+        reports.orderBy("id").limit(size).write.mode("overwrite").parquet(f"{tables}/crime_reports.parquet")
+        daily = refresh.incident_refresh_run(spark, tables, out, stop_after="merged_daily_counts")
+        totals.append(sum(r["value"] for r in daily.collect()))
+    assert totals[0] > totals[1]
+
+
+def test_damaged_model_gives_error_rows_and_others_carry_on(spark, small_dir):
+    dates = spark.sql("SELECT DATE'2025-02-03' AS date UNION ALL SELECT DATE'2030-01-01'")
+    folder = modelling.saved_models(spark, small_dir)
+    rows = modelling.score_dates(spark, folder, dates, ["final", "never-saved"]).collect()
+    assert [r["model"] for r in rows] == ["final"] * 2 + ["never-saved"] * 2
+    assert all((r["predicted"] is None) == (r["error"] is not None) == (r["model"] == "never-saved") for r in rows)

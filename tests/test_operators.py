@@ -195,28 +195,6 @@ def test_seasonal_naive_is_exact_on_noiseless_cycle(spark):
     assert err["n_test"] == 12 and err["rmse"] < 1e-9
 
 
-def test_sarima_recovers_planted_coefficient_and_flags_bad_series(spark):
-    rng = np.random.default_rng(3)
-    n = 144
-    w = np.zeros(n)
-    e = rng.normal(size=n)
-    for t in range(1, n):
-        w[t] = 0.6 * w[t - 1] + e[t]
-    y = np.zeros(n + 13)
-    for t in range(13, n + 13):
-        y[t] = w[t - 13] + y[t - 1] + y[t - 12] - y[t - 13]
-    res = forecasting.sarima_search(y[13:], 12, max_order=3)
-    fit = res["tried"][(1, 0, 0, 0)]
-    assert abs(fit["params"][0] - 0.6) < 0.15
-    months = _months(24)
-    rows = ([("a", "short", d, 1.0 + i) for i, d in enumerate(months[:10])]
-            + [("a", "flat", d, 4.0) for d in months]
-            + [("a", "hole", d, None if i == 3 else float(i)) for i, d in enumerate(months)])
-    status = {r["label"]: r["status"] for r in
-              forecasting.sarima_models(_monthly_frame(spark, rows), ("scope", "label")).collect()}
-    assert status == {"short": "too_short", "flat": "too_short", "hole": "null_month"}
-
-
 def test_regression_metrics_known_answer(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 3.0), (3.0, 4.0)], "y double, prediction double")
     m = M.regression_metrics(df, "y").first()
@@ -265,11 +243,14 @@ def test_latest_version_wins_even_when_late(spark, scratch):
     v2 = {**v1, "primary_type": "BATTERY", "updated_on": "02/03/2020 10:00:00 AM"}
     v3 = {**v1, "primary_type": "ROBBERY", "updated_on": "garbled"}
     table = os.path.join(scratch, "late-upsert")
-    upsert.create_current(_report_rows(spark, [v1]), table, buckets=4)
+    upsert.create_current(_report_rows(spark, [v1]), table)
     upsert.merge_batch(_report_rows(spark, [v2]), table, "b1")
     upsert.merge_batch(_report_rows(spark, [v1, v3]), table, "b2")
     assert upsert.merge_batch(_report_rows(spark, [v1]), table, "b2") is False
-    cur = upsert.read_current(spark, table).collect()
+    kept = upsert.read_current(spark, table)
+    upsert.merge_batch(_report_rows(spark, [{**v2, "id": 6}]), table, "b3")
+    assert upsert.read_current(spark, table).count() == 2
+    cur = kept.collect()  # a result read before a merge stays readable
     assert len(cur) == 1 and cur[0]["primary_type"] == "BATTERY"
     latest = latest_versions(_report_rows(spark, [v3, v1])).first()
     assert latest["updated_on"] == "01/03/2020 10:00:00 AM"

@@ -43,9 +43,34 @@ def test_upsert_is_idempotent(spark, small_dir, scratch):
     first = maintenance.upsert_report_updates(spark, small_dir, out_dir=out).collect()
     second = maintenance.upsert_report_updates(spark, small_dir, out_dir=out).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
-    ids = spark.createDataFrame([tuple(r) for r in second], maintenance.upsert.read_current(
-        spark, f"{out}/current").schema)
-    assert ids.count() == ids.select("id").distinct().count()
+    assert len(second) == len({r["id"] for r in second})
+
+
+def _moved(spark, raw, day):
+    """The first five records again, revised for the test to a later version on another day."""
+    return raw.dropDuplicates(["id"]).orderBy("id").limit(5).withColumns({
+        "date": F.lit(f"{day} 10:00:00 AM"), "updated_on": F.lit(f"{day[:6]}2031 10:00:00 AM")})
+
+
+def test_revision_jobs_follow_changed_exports(spark, small_dir, scratch):
+    tables, out = f"{scratch}/changing", f"{scratch}/changing-out"
+    raw = spark.read.parquet(f"{small_dir}/crime_reports.parquet")
+    for size, day in ((300, "01/05/2020"), (300, "01/06/2020"), (100, "01/06/2020")):
+        base = raw.orderBy("id").limit(size)
+        base.write.mode("overwrite").parquet(f"{tables}/crime_reports.parquet")
+        _moved(spark, raw, day).write.mode("overwrite").parquet(f"{tables}/crime_report_updates.parquet")
+        current = maintenance.upsert_report_updates(spark, tables, f"{out}/upsert")
+        assert current.count() == base.unionByName(_moved(spark, raw, day)).select("id").distinct().count()
+        counts = maintenance.incremental_daily_refresh(spark, tables, f"{out}/daily").collect()
+        recount = maintenance._report_series(current).select("label", "date", "value").collect()
+        assert sorted(map(tuple, counts)) == sorted(map(tuple, recount))
+
+
+def test_a_line_break_after_a_value_is_not_part_of_it(spark):
+    from blotter.functions.parsing import parse_report_time, whole_double, whole_int
+    # invented values for the test, each closed by a line break
+    row = spark.createDataFrame([("01/05/2020 01:30:00 PM\n", "118\n", "1.5\n")], "t string, i string, d string")
+    assert tuple(row.select(parse_report_time("t"), whole_int("i"), whole_double("d")).first()) == (None, None, None)
 
 
 def test_quarantine_accounts_for_every_row(spark, small_dir):
