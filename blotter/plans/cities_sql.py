@@ -185,3 +185,26 @@ SELECT date, crime_count, rolling_7 FROM (
   FROM features
   WINDOW w7 AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 ) t ORDER BY date DESC LIMIT 90"""
+
+OFFENCE_TYPE_RANKING_SQL = f"""
+WITH counts AS (
+    SELECT source, CAST(year(date) AS INTEGER) AS year, type, count(*) AS incidents
+    FROM ({MERGE_CITY_INCIDENTS_SQL.strip().rstrip(';')}) WHERE date IS NOT NULL GROUP BY ALL
+)
+SELECT c.source, c.year, c.type, c.incidents,
+       c.incidents / sum(c.incidents) OVER (PARTITION BY c.source, c.year) AS share,
+       CAST(rank() OVER (PARTITION BY c.source, c.year ORDER BY c.incidents DESC) AS INTEGER) AS rank,
+       c.incidents - b.incidents AS change
+FROM counts c LEFT JOIN counts b ON b.source = c.source AND b.type = c.type AND b.year = c.year - 1
+"""
+
+SHARED_CATEGORY_SERIES_SQL = f"""
+WITH texts AS (
+    SELECT 'crime_reports' AS source, CAST(date AS DATE) AS date, primary_type AS type
+    FROM ({PARSE_REPORTS_DROPLIST_SQL.strip().rstrip(';')})
+    UNION ALL
+    SELECT 'arrests', CAST(date AS DATE), type_desc FROM ({PARSE_ARRESTS_POSITIONAL_SQL.strip().rstrip(';')})
+), rules(category, rule) AS (VALUES ('assault', 'ASSAULT|BATTERY'), ('theft', 'LARCENY|THEFT'), ('drugs', '^(NARCOTICS|DRUG)'))
+SELECT category, source, date, count(*) AS value
+FROM texts JOIN rules ON regexp_matches(type, rule) GROUP BY ALL
+"""

@@ -21,6 +21,8 @@ CASES = [
     (cities.merged_daily_counts, cities_sql.MERGED_DAILY_COUNTS_SQL),
     (cities.daily_feature_table, cities_sql.DAILY_FEATURE_TABLE_SQL),
     (cities.rule_category_series, cities_sql.RULE_CATEGORY_SERIES_SQL),
+    (cities.offence_type_ranking, cities_sql.OFFENCE_TYPE_RANKING_SQL),
+    (cities.shared_category_series, cities_sql.SHARED_CATEGORY_SERIES_SQL),
     (cities.lag_feature_table, cities_sql.LAG_FEATURE_TABLE_SQL),
     (cities.dashboard_kpis, cities_sql.DASHBOARD_KPIS_SQL),
     (cities.recent_rolling_trend, cities_sql.RECENT_ROLLING_TREND_SQL),
