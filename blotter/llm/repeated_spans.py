@@ -5,6 +5,8 @@ text itself keeps most positions out of the sort: of the 16-byte strings inside
 any 50 bytes, the one with the smallest hash is sampled, so equal 50-byte strings
 have equal samples at equal places.
 
+Whole copies of an earlier text are settled first, by their digest.
+
 1. Samples are named by their hash; names that a single document has end there.
 2. Only suffixes around the other samples go on, with the bytes that can matter.
    They are sorted by name and document, so equal prefixes meet in one task.
@@ -28,8 +30,10 @@ from blotter.sources.tables import read_table
 
 LENGTH = 50
 SAMPLE = 16
-#: Slots of the filter of shared names (2 MB); a full one only lets more suffixes through.
-NAME_BITS = 1 << 24
+#: Slots of the filter of shared names (4 MB); a full one only lets more suffixes through.
+NAME_BITS = 1 << 25
+#: Each name sets one slot per shift, so that few others pass by chance.
+NAME_SHIFTS = (0, 18, 36)
 LAST = (1 << 63) - 1
 
 
@@ -58,26 +62,29 @@ def shared_names(docs: DataFrame) -> np.ndarray:
             row, _, _, name = sampled_runs(data, offsets)
             yield pa.RecordBatch.from_arrays([pa.array(name), rows["doc"].take(pa.array(row))], ["name", "doc"])
 
-    slot = F.col("name").bitwiseAND(NAME_BITS - 1)
+    slot = F.col("slot")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(63).cast("int"))
     found = (docs.select("doc", "text").mapInArrow(names, "name bigint, doc bigint").groupBy("name")
              .agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+             .select(F.explode(F.array(*[F.shiftright("name", shift).bitwiseAND(NAME_BITS - 1) for shift in NAME_SHIFTS])).alias("slot"))
              .groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")))
     bits = np.zeros(NAME_BITS // 64, np.int64)
     held = found.toPandas()  # at most NAME_BITS / 64 rows
     bits[held["word"].to_numpy("int64")] = held["bits"].to_numpy("int64")
-    return np.unpackbits(bits.view(np.uint8), bitorder="little")
+    return bits
 
 
 def covered_ranges(docs: DataFrame) -> DataFrame:
     """``row_key, begin, end``: bytes inside strings that a smaller ``doc`` has too (``doc, row_key, text``)."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(shared_names(docs)))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_names(docs))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(shared.value).astype(bool)
+        bits = shared.value
         for rows, data, offsets in text_blocks(batches, "text"):
             runs = sampled_runs(data, offsets)
-            row, first, last, name = (column[known[runs[3] & (NAME_BITS - 1)]] for column in runs)
+            slots = [(runs[3] >> shift) & (NAME_BITS - 1) for shift in NAME_SHIFTS]
+            known = np.logical_and.reduce([(bits[slot >> 6] >> (slot & 63)) & 1 == 1 for slot in slots])
+            row, first, last, name = (column[known] for column in runs)
             text = data.tobytes()
             parts = [text[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist(), strict=True)]
             at = pa.array(row)
@@ -128,7 +135,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` (bytes).
     """
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("doc"), row_key().alias("row_key"), "text")
-    ranges = settle(covered_ranges(keyed).groupBy("row_key").agg(
+    texts = settle(keyed.select("doc", "row_key", F.octet_length("text").cast("bigint").alias("size"),
+                                F.unhex(F.md5("text")).alias("digest")).where(F.col("size") >= LENGTH))
+    first = texts.groupBy("digest", "size").agg(F.min("doc").alias("first"))
+    copies = settle(texts.join(first, ["digest", "size"]).where("doc > first").select(
+        "row_key", F.lit(0).cast("bigint").alias("begin"), F.col("size").alias("end")))
+    doubtful, own = split_on_keys(keyed, "row_key", copies)
+    originals = own.unionByName(doubtful.join(copies, "row_key", "left_anti"))
+    ranges = settle(covered_ranges(originals).unionByName(copies).groupBy("row_key").agg(
         F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")))
     touched, clear = split_on_keys(keyed, "row_key", ranges)
     rows = (touched.join(ranges, "row_key", "left").select("doc_id", "text", "ranges")
