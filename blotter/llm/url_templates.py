@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blotter.sources.tables import read_table
 
 #: Action, host and start of the path; a rule holds for all subdomains.
-RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("allow", "example.org", "/en/1"),
+RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 #: Levels of the tree; the last one holds the rest of the path.
 LEVELS = 3

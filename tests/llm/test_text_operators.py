@@ -193,10 +193,13 @@ def test_chats_read_back_exactly(spark):
 
 
 def test_url_rules_and_templates(spark):
-    urls = ["http://A.Example.org/es/x?y", "https://example.org/en/12", "http://x.com/de/1", "http://notorg/a", "no url", None, "http://b.com"]
+    urls = ["http://A.Example.org/es/x?y", "https://example.org/en/12", "http://x.com/de/1", "http://notorg/a", "no url", None, "http://b.com",
+            "http://a.org/en/12", "http://x.com/fr/de/"]
     found = {r["page_id"]: r for r in url_templates.filter_urls(
         spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")).collect()}
-    assert [found[n]["rule"] for n in range(7)] == ["example.org/es/", "example.org/en/1", "com/de/", None, None, None, None]
+    assert [found[n]["rule"] for n in range(9)] == [
+        "example.org/es/", "example.org/en/1", "com/de/", None, None, None, None, "org/", "com/fr/"]
+    assert [found[n]["verdict"] for n in range(3)] == ["block", "block", "block"] and found[7]["verdict"] == found[8]["verdict"] == "allow"
     assert (found[0]["host"], found[0]["path"], found[0]["verdict"]) == ("a.example.org", "/es/x", "block")
     labelled = [(n, f"http://s.net/{'spam' if n % 2 else 'news'}/{n}", n % 2 if n < 200 else None) for n in range(240)]
     judged = url_templates.filter_urls(spark.createDataFrame(labelled, "page_id bigint, url string, bad int"), rules=()).collect()
