@@ -5,6 +5,7 @@ must then share a shingle among the first few of each, their prefixes.  A prefix
 that still holds common shingles would meet many candidates; it is lengthened by
 ``m - 1`` shingles, which obliges true partners to share ``m`` of them, with ``m``
 chosen per document by estimated cost.  Only pairs that do are compared in full.
+Sets that meet at a common shingle are told apart by parity maps before that.
 
 Groups with many different near copies of each other are linked first through
 hubs: the sets in which a common shingle comes first have the fewest rare ones, so
@@ -36,6 +37,8 @@ MATCHES = (1, 2, 4, 8, 16)
 COMMON = 32
 #: Sets per common shingle that all others are compared with first.
 HUBS = 2
+#: Columns of a set's parity map, 64 bits each.
+PARITY = ("parity0", "parity1", "parity2", "parity3")
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -99,6 +102,17 @@ def choose_prefix(sets: np.ndarray, counts: np.ndarray, usual: float, percent: i
     return sets[prefix], need, common
 
 
+def parity_map(found: np.ndarray) -> list[int]:
+    """Whether each of 256 slots holds an odd number of shingles, as 64-bit integers.
+
+    A shingle that only one of two sets has changes one bit, so their maps never
+    differ in more bits than the sets do in shingles.
+    """
+    slots = 64 * len(PARITY)
+    odd = np.bincount((found % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _signature(found: np.ndarray) -> int | None:
     """A 64-bit name of a whole set; ``None`` for the empty one."""
     if not len(found):
@@ -120,7 +134,7 @@ def set_names(docs: DataFrame, size: int) -> DataFrame:
 
 
 def distinct_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """One row per different set: ``signature, row_key, n_shingles, need, common, prefix``.
+    """One row per different set: ``signature, row_key, n_shingles, need, common, prefix`` and its parity map.
 
     ``row_key`` names a document that has the set; ``prefix`` is in the common order.
     """
@@ -135,15 +149,16 @@ def distinct_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for key, found in zip(rows["row_key"].to_pylist(), shingle_sets(data, offsets, size), strict=True):
                 if len(found):
                     prefix, need, common = choose_prefix(found, counts, usual, percent)
-                    out.append((_signature(found), key, len(found), need, common, prefix.astype(np.int64)))
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
+                    out.append((_signature(found), key, len(found), need, common, prefix.astype(np.int64), *parity_map(found)))
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), *[pa.int64()] * len(PARITY))
             columns = list(zip(*out, strict=True)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(columns, kinds, strict=True)],
-                                             ["signature", "row_key", "n_shingles", "need", "common", "prefix"])
+                                             ["signature", "row_key", "n_shingles", "need", "common", "prefix", *PARITY])
 
     rows = docs.select(row_key().alias("row_key"), "text").mapInArrow(
-        describe, "signature bigint, row_key bigint, n_shingles int, need int, common int, prefix array<bigint>")
-    first = F.min(F.struct("row_key", "n_shingles", "need", "common", "prefix")).alias("x")
+        describe, "signature bigint, row_key bigint, n_shingles int, need int, common int, prefix array<bigint>, "
+        + ", ".join(f"{name} bigint" for name in PARITY))
+    first = F.min(F.struct("row_key", "n_shingles", "need", "common", "prefix", *PARITY)).alias("x")
     return rows.groupBy("signature").agg(first).select("signature", "x.*")
 
 
@@ -156,7 +171,8 @@ def _candidates(percent: int):
     meetings are passed over.  ``slack`` is how many more can still follow, less
     ``overlap``.
 
-    A row meets every earlier row of its token in another ``root``.
+    A row meets every earlier row of its token in another ``root``.  Pairs whose
+    parity maps differ in more bits than similar sets can are passed over too.
     """
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -165,6 +181,7 @@ def _candidates(percent: int):
             old = 0 if rest is None else len(rest)
             token, name, n, place, need, root = (
                 rows[c].to_numpy() for c in ("token", "signature", "n", "place", "need", "root"))
+            parity = rows[list(PARITY)].to_numpy()
             starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
             group = np.repeat(starts, np.diff(np.append(starts, len(rows))))
             back, right = 1, np.arange(max(old, 1), len(rows))
@@ -175,7 +192,10 @@ def _candidates(percent: int):
                 overlap = -(-percent * (n[left] + n[right]) // (100 + percent))
                 good = ((root[left] != root[right]) & (place[left] < n[left] - overlap + both)
                         & (place[right] < n[right] - overlap + both))
-                if good.any():
+                near = np.flatnonzero(good)
+                apart = np.bitwise_count(parity[left[near]] ^ parity[right[near]]).sum(axis=1, dtype=np.int64)
+                good = near[apart <= n[left[near]] + n[right[near]] - 2 * overlap[near]]
+                if len(good):
                     x, y = left[good], right[good]
                     yield pd.DataFrame({
                         "a": np.minimum(name[x], name[y]), "b": np.maximum(name[x], name[y]), "need": both[good],
@@ -211,7 +231,11 @@ def _hub_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
 def _pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``sets`` whose prefixes allow for enough shared shingles."""
-    tokens = sets.select("signature", F.col("n_shingles").alias("n"), "need", "root", F.posexplode("prefix").alias("place", "token"))
+    # common shingles end a prefix; rows of the others need no map, and zeros take no room
+    common = F.col("place") >= F.size("prefix") - F.col("common")
+    tokens = (sets.select("*", F.posexplode("prefix").alias("place", "token"))
+              .select("signature", F.col("n_shingles").alias("n"), "need", "root", "place", "token",
+                      *[F.when(common, F.col(name)).otherwise(0).alias(name) for name in PARITY]))
     met = (tokens.repartition("token").sortWithinPartitions("token", "n", "signature")
            .mapInPandas(_candidates(percent), "a bigint, b bigint, need int, slack int"))
     return (met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("need").alias("need"), F.min("slack").alias("slack"))

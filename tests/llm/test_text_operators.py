@@ -86,6 +86,30 @@ def test_near_copies_equal_all_pairs(docs, rows):
         doc: (len(sets[doc]), least[doc]) for doc in sets}
 
 
+def test_parity_maps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 900):
+        both, left, right = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (size, size // 3, size // 5))
+        maps = [np.array(shingle_join.parity_map(np.append(both, own))) for own in (left, right)]
+        assert np.bitwise_count(maps[0] ^ maps[1]).sum() <= len(left) + len(right)
+
+
+def test_near_copies_of_one_text_equal_all_pairs(spark):
+    # a large group around one text: every copy is close to it, many are not close to each other
+    rng = random.Random(8)
+    base = [f"word{n}" for n in range(150)]
+    texts = [[f"new{rng.random()}" if rng.random() < 0.025 else w for w in base] for _ in range(160)]
+    sets = [{tuple(t[i:i + 4]) for i in range(147)} for t in texts]
+    least = list(range(len(sets)))
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    df = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id bigint, text string")
+    found = _by_id(shingle_join.near_copies(df))
+    assert [found[n]["component_id"] for n in range(len(sets))] == least and len(set(least)) > 1
+
+
 def test_repeated_bytes_equal_a_scan_of_every_string(docs, rows):
     found, first = _by_id(repeated_spans.without_repeats(docs)), {}
     for row in sorted(rows, key=lambda r: (r[0] is None, r[0])):
