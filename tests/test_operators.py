@@ -15,6 +15,7 @@ from blotter.functions.calendar import with_calendar_features
 from blotter.operators import diagnostics, forecasting, profiling, series, upsert
 from blotter.operators import models as M
 from blotter.operators.cleaning import REPORTS, latest_versions
+from blotter.plans import maintenance
 from blotter.plans.maintenance import quarantine_rows
 
 D = dt.date
@@ -358,3 +359,20 @@ def test_rule_modes_including_regex(spark):
     assert got == [(1, "2024-01-01", 2), (1, "2024-01-02", 1), (2, "2024-01-01", 1),
                    (2, "2024-01-02", 1), (3, "2024-01-01", 1), (4, "2024-01-02", 1),
                    (5, "2024-01-01", 2)]
+
+
+@pytest.mark.parametrize("copies", [2, 3, 4, 8])
+def test_repeats_are_whole_over_several_blocks(spark, monkeypatch, copies):
+    monkeypatch.setattr(maintenance, "REPEAT_BLOCK", 3)
+    # An invented export row for the test.
+    row = {"id": 1, "date": "01/05/2020 01:30:00 PM", "primary_type": "THEFT", "description": "X"}
+    valid, bad = quarantine_rows(_report_rows(spark, [row] * copies), REPORTS)
+    assert valid.count() == 1
+    assert [r["reason"] for r in bad.collect()] == ["repeat"] * (copies - 1)
+
+
+def test_frequent_pairs_exceed_the_threshold_in_order(spark):
+    pairs = [(2, "b")] * 4 + [(1, "a")] * 4 + [(3, None)] * 5 + [(4, "d")] * 3
+    df = spark.createDataFrame(pairs, "type_id int, type_desc string")
+    found = profiling.frequent_pairs(df, ["type_id", "type_desc"], above=3).collect()
+    assert [tuple(r) for r in found] == [(3, None, 5), (1, "a", 4), (2, "b", 4)]
