@@ -2,9 +2,10 @@
 
 Explicit rules decide first; the longest that fits wins.  The rest is judged by a
 tree of path templates per host.  Variable segments (numbers, long or coded
-words) become wildcards.  Sibling branches whose labelled URLs are bad about as
-often are merged into one wildcard, level by level.  A template is rejected when
-its share of bad URLs, smoothed towards all labelled URLs, is over one half.
+words) become wildcards.  A path without labelled URLs borrows those of the same
+path on other hosts.  Sibling branches whose labelled URLs are bad about as often
+are merged into one wildcard, level by level.  A template is rejected when most of
+its labelled URLs are bad; one without any is allowed, whatever other sites hold.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "exa
 LEVELS = 3
 #: Standard errors between the shares of bad URLs that keep a branch apart from its siblings.
 APART = 2.0
-#: Weight of the overall share of bad URLs in that of a template, in URLs.
+#: Allowed URLs that siblings count as having besides their labelled ones, and the most that a path borrows.
 PRIOR = 20.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -54,28 +55,45 @@ def path_segments(path: Column) -> list[Column]:
     return [*first, F.array_join(F.slice(coded, LEVELS, 1000), "/")]
 
 
+def borrow_labels(tree: DataFrame) -> DataFrame:
+    """``tree`` (``host, level0.., bad, judged``) where paths without labelled URLs have those of other hosts.
+
+    Every other host counts as one URL, so that a large site does not speak for
+    all.  A path of wildcards only is no likeness between hosts and borrows nothing.
+    """
+    levels = [f"level{n}" for n in range(LEVELS)]
+    named = F.concat_ws("/", *levels).rlike("(^|/)[^/*]")
+    lent = tree.where(named & (F.col("judged") > 0)).groupBy(*levels).agg(
+        F.avg(F.col("bad") / F.col("judged")).alias("share"), F.least(F.count("*"), F.lit(PRIOR)).alias("hosts"))
+    borrows = (F.col("judged") == 0) & F.col("hosts").isNotNull()
+    return tree.join(lent, levels, "left").select(
+        "host", *levels, F.when(borrows, F.col("share") * F.col("hosts")).otherwise(F.col("bad")).alias("bad"),
+        F.when(borrows, F.col("hosts")).otherwise(F.col("judged")).alias("judged"))
+
+
 def template_verdicts(urls: DataFrame) -> DataFrame:
-    """Templates of ``urls`` (``host, level0.., bad``; ``bad`` is 0, 1 or NULL) with their smoothed share of bad URLs.
+    """Templates of ``urls`` (``host, level0.., bad``; ``bad`` is 0, 1 or NULL) with their share of bad URLs.
+
+    One allowed URL is added to each template's labelled ones, so a single bad one rejects nothing.
 
     Returns one row per ``host`` and original levels with its merged ``template`` and ``bad_share``.
     """
     levels = [f"level{n}" for n in range(LEVELS)]
-    tree = urls.groupBy("host", *levels).agg(F.sum("bad").alias("bad"), F.count("bad").alias("judged"))
-    overall = tree.agg((F.coalesce(F.sum("bad"), F.lit(0)) / F.greatest(F.sum("judged"), F.lit(1))).alias("prior"))
-    tree = tree.withColumn("bad", F.coalesce("bad", F.lit(0))).crossJoin(F.broadcast(overall))  # one row
+    tree = borrow_labels(urls.groupBy("host", *levels).agg(
+        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("judged")))
     above = ["host"]
     for level in levels:
         branch, siblings = Window.partitionBy(*above, level), Window.partitionBy(*above)
         bad, judged = F.sum("bad").over(branch), F.sum("judged").over(branch)
         others = F.sum("judged").over(siblings) - judged + PRIOR
-        rest = (F.sum("bad").over(siblings) - bad + PRIOR * F.col("prior")) / others
+        rest = (F.sum("bad").over(siblings) - bad) / others
         pooled = (bad + rest * others) / (judged + others)
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest(judged, F.lit(1)) + 1 / others))
         apart = (judged > 0) & (F.abs(bad / F.greatest(judged, F.lit(1)) - rest) > APART * error)
         tree = tree.withColumn(f"{level}_merged", F.when(apart | (F.col(level) == ""), F.col(level)).otherwise("*"))
         above.append(f"{level}_merged")
     template = Window.partitionBy(*above)
-    share = (F.sum("bad").over(template) + PRIOR * F.col("prior")) / (F.sum("judged").over(template) + PRIOR)
+    share = F.sum("bad").over(template) / (F.sum("judged").over(template) + 1)
     return tree.select(
         "host", *levels, F.concat(F.lit("/"), F.array_join(F.filter(F.array(*above[1:]), lambda x: x != ""), "/")).alias("template"),
         share.alias("bad_share"))

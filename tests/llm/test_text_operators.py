@@ -230,6 +230,20 @@ def test_url_rules_and_templates(spark):
     assert all((r["verdict"] == "block") == bool(r["page_id"] % 2) for r in judged)
 
 
+def test_unrelated_hosts_do_not_flip_a_url(spark):
+    # invented sites: the last two have no labelled URLs, and only one shares a path with labelled ones
+    bad = [(f"http://bad{n % 9}.net/{('offers', 'win', '7')[n % 3]}/{n}", 1) for n in range(900)]
+    bad += [(f"http://bad{n}.net/", 1) for n in range(9)]
+    good = [(f"http://good{n % 9}.net/news/{n}", 0) for n in range(90)]
+    asked = ["http://new.org/garden/1", "http://new.org/", "http://new.org/7/8", "http://other.org/win/5", "http://other.org/news/5"]
+    for labelled in (bad, good, bad + good):
+        rows = [(n, url, label) for n, (url, label) in enumerate([*labelled, *((url, None) for url in asked)])]
+        found = {r["page_id"]: r for r in url_templates.filter_urls(
+            spark.createDataFrame(rows, "page_id bigint, url string, bad int"), rules=()).collect()}
+        verdicts = [found[len(labelled) + n]["verdict"] for n in range(len(asked))]
+        assert verdicts == ["allow", "allow", "allow", "allow" if labelled is good else "block", "allow"]
+
+
 def test_main_text_leaves_the_frame_out(spark):
     # an invented site whose frame repeats under a neutral name
     page = ('<html><head><title>t</title></head><body><nav>menu</nav><div class="top">Our site</div><div class="body"><h1>Title {n}</h1>'
