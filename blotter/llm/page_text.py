@@ -2,13 +2,15 @@
 
 The pages of a host are merged into one tree of element paths.  An element whose
 text varies from page to page matters; one that says the same everywhere is part
-of the site's frame.  Normalised entropy of an element's texts measures that.
+of the site's frame.  Normalised entropy of an element's texts measures that,
+over the different pages of a site: copies of a page say nothing about its frame.
 Elements that name themselves as navigation, adverts, comments and the like are
 removed without asking the site, and so is everything outside an article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -21,7 +23,7 @@ from blotter.llm.tables import settle, split_on_keys
 from blotter.llm.url_templates import url_host
 from blotter.sources.tables import read_table
 
-#: An element is judged from this many pages of a host on, and removed below this entropy.
+#: An element is judged from this many different pages of a host on, and removed below this entropy.
 LEAST_PAGES = 10
 LEAST_ENTROPY = 0.2
 
@@ -113,7 +115,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
 
 
 def site_frames(pages: DataFrame) -> DataFrame:
-    """``site, frames``: element paths of each site whose text hardly varies between its pages.
+    """``site, frames``: element paths of each site whose text hardly varies between its different pages.
 
     ``pages`` has ``site`` (a 64-bit key) and ``html``.
     """
@@ -123,15 +125,20 @@ def site_frames(pages: DataFrame) -> DataFrame:
                 part, rows = batch.slice(start, 200), []
                 for site, html in zip(part["site"].to_pylist(), part["html"], strict=True):
                     merged: dict[str, list[str]] = {}
+                    whole = hashlib.blake2b(digest_size=8)
                     for path, text in page_blocks(html.as_py() or ""):
                         merged.setdefault(path, []).append(text)
-                    rows += [(site, path, "\n".join(texts)) for path, texts in merged.items()]
-                columns = list(zip(*rows, strict=True)) or [(), (), ()]
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
-                                                  pa.array(columns[2], pa.string())], ["site", "path", "text"])
-
-    said = (pages.select("site", "html").mapInArrow(paths, "site bigint, path string, text string")
-            .groupBy("site", "path", F.xxhash64("text").alias("says")).count())
+                        whole.update(f"{path}\0{text}\0".encode(errors="surrogatepass"))
+                    page = int.from_bytes(whole.digest(), "little", signed=True)
+                    rows += [(site, page, path, "\n".join(texts)) for path, texts in merged.items()]
+                columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
+                kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)],
+                                                 ["site", "page", "path", "text"])
+
+    said = (pages.select("site", "html").mapInArrow(paths, "site bigint, page bigint, path string, text string")
+            .select("site", "page", "path", F.xxhash64("text").alias("says")).distinct()
+            .groupBy("site", "path", "says").count())
     spread = said.groupBy("site", "path").agg(
         F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("held"))
     entropy = (F.log("n") - F.col("held") / F.col("n")) / F.log("n")

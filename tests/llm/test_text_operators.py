@@ -253,6 +253,16 @@ def test_main_text_leaves_the_frame_out(spark):
     assert found[3] == "Title 3\nFish & chips 3\nEnd here" and found[90] == found[91] == ""
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # invented sites: one of equal pages, one where nine in ten are copies, both under the same frame
+    page = '<body><div class="top">Our site</div><article><h1>Title {n}</h1><p>Text {n}</p></article></body>'
+    pages = [(n, "http://same.org/", page.replace("{n}", "0")) for n in range(10)]
+    pages += [(n, "http://most.org/", page.replace("{n}", str(max(n - 190, 0)))) for n in range(100, 200)]
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert len(found) == 110
+    assert all(r["text"] == "Title {0}\nText {0}".format(max(r["page_id"] - 190, 0)) for r in found)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id bigint, quality int")
     for result in (exact_dedup.exact_copies(none), shingle_join.near_copies(none), repeated_spans.without_repeats(none),
