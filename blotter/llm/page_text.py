@@ -5,7 +5,8 @@ text varies from page to page matters; one that says the same everywhere is part
 of the site's frame.  Normalised entropy of an element's texts measures that,
 over the different pages of a site: copies of a page say nothing about its frame.
 Elements that name themselves as navigation, adverts, comments and the like are
-removed without asking the site, and so is everything outside an article.
+removed without asking the site, and so is everything outside an article.  A name
+alone does not remove what holds the article: layout wrappers have such names too.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ FRAME_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb b
 CLOSED_BY_BLOCK = frozenset(("p",))
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 NAME = re.compile(r"[a-z]+")
+#: First words of the names in a class or id.
+LEADING = re.compile(r"(?<!\S)[a-z]+")
+#: Words that say what an element has or lacks, not what it is, as in ``no-sidebar``.
+HAS_OR_LACKS = re.compile(r"(?<![a-z])(?:no|not|without|hide|has|have|with)[-_]+[a-z]+")
 
 
 class _Blocks(HTMLParser):
@@ -49,16 +54,18 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, str]] = []
-        self._open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, frame, article
-        self._text: list[str] = []
+        # tag, path, frame, article, numbers of the elements around it that only a name marks as frame
+        self._open: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+        self._text: list[tuple[tuple[int, ...], str]] = []
+        self._found: list[tuple[str, bool, list[tuple[tuple[int, ...], str]]]] = []
+        self._named = 0
+        self._wrappers: set[int] = set()  # named elements that hold an article
 
     def _end_block(self) -> None:
         if self._text:
-            text = SPACE.sub(" ", "".join(self._text)).strip(" ")
+            path, article = next((x[1], x[3]) for x in reversed(self._open) if x[0] not in INLINE)
+            self._found.append((path, article, self._text))
             self._text = []
-            if text:
-                path, article = next((x[1], x[3]) for x in reversed(self._open) if x[0] not in INLINE)
-                self.blocks.append((path, article, text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -75,15 +82,21 @@ class _Blocks(HTMLParser):
                         break
         if tag in VOID:
             return
-        _, path, frame, article = self._open[-1]
+        _, path, frame, article, named = self._open[-1]
         known = dict(attrs)
         label = f"{known.get('class') or ''} {known.get('id') or ''}".lower()
-        frame = (frame or tag in FRAME or (tag == "header" and not article) or (known.get("role") or "").lower() in FRAME_ROLES
-                 or not FRAME_NAMES.isdisjoint(NAME.findall(label)) and tag not in ("html", "body", "article", "main"))
-        if tag == "article" and not FRAME_NAMES.isdisjoint(NAME.findall(label)):
-            frame = True
+        frame = (frame or tag in FRAME or (tag == "header" and not article)
+                 or (known.get("role") or "").lower() in FRAME_ROLES)
+        # an article's class also lists its topics, as in ``category-sharing``
+        says = LEADING.findall(label) if tag == "article" else NAME.findall(HAS_OR_LACKS.sub(" ", label))
+        if tag not in ("html", "body", "main") and not FRAME_NAMES.isdisjoint(says):
+            self._named += 1
+            named = (*named, self._named)
+        elif named and not frame and (tag == "main" or tag == "article" and all(x[0] != "article" for x in self._open)):
+            # articles inside an article are its comments
+            self._wrappers.update(named)
         step = tag + "".join("." + name for name in sorted(set(NAME.findall(label))))
-        self._open.append((tag, path if tag in INLINE else f"{path}/{step}", frame, article or tag in ("article", "main")))
+        self._open.append((tag, path if tag in INLINE else f"{path}/{step}", frame, article or tag in ("article", "main"), named))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -95,11 +108,15 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
-            self._text.append(data)
+            self._text.append((self._open[-1][4], data))
 
     def close(self) -> None:
         super().close()
         self._end_block()
+        for path, article, parts in self._found:
+            text = SPACE.sub(" ", "".join(data for named, data in parts if self._wrappers.issuperset(named))).strip(" ")
+            if text:
+                self.blocks.append((path, article, text))
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:

@@ -263,6 +263,24 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert all(r["text"] == "Title {0}\nText {0}".format(max(r["page_id"] - 190, 0)) for r in found)
 
 
+@pytest.mark.parametrize("wrapper", ['class="no-sidebar"', 'id="content-with-banner"', 'class="sidebar-layout"'])
+def test_a_wrapper_named_like_frame_keeps_its_article(wrapper):
+    # invented pages
+    inside = '<article><p>Text</p><div id="comments"><article>first!</article></div></article><div class="sidebar">more</div>'
+    assert [text for _, text in page_text.page_blocks(f"<body><div {wrapper}>{inside}</div></body>")] == ["Text"]
+    assert [text for _, text in page_text.page_blocks(f"<main><div {wrapper}>{inside}</div></main>")] == ["Text"]
+
+
+def test_topics_of_an_article_are_not_frame():
+    page = '<article class="post category-sharing"><p>Text</p></article><article class="comment-body">first!</article>'
+    assert [text for _, text in page_text.page_blocks(page)] == ["Text"]
+
+
+def test_names_of_what_a_page_lacks_are_not_frame():
+    assert page_text.page_blocks('<div class="page no-sidebar"><p>Text</p><div class="ad">buy</div></div>') == [
+        ("/div.no.page.sidebar/p", "Text")]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id bigint, quality int")
     for result in (exact_dedup.exact_copies(none), shingle_join.near_copies(none), repeated_spans.without_repeats(none),
