@@ -10,9 +10,10 @@ its labelled URLs are bad; one without any is allowed, whatever other sites hold
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.tables import settle
 from blotter.sources.tables import read_table
 
 #: Action, host and start of the path; a rule holds for all subdomains.
@@ -71,32 +72,39 @@ def borrow_labels(tree: DataFrame) -> DataFrame:
         F.when(borrows, F.col("hosts")).otherwise(F.col("judged")).alias("judged"))
 
 
+def distinct_branches(tree: DataFrame, above: list[str], level: str) -> DataFrame:
+    """``above, level`` of the branches whose labelled URLs are bad more or less often than those of their siblings."""
+    branches = tree.where("judged > 0").groupBy(*above, level).agg(F.sum("bad").alias("bad"), F.sum("judged").alias("judged"))
+    parents = branches.groupBy(*above).agg(F.sum("bad").alias("all_bad"), F.sum("judged").alias("all_judged"))
+    bad, judged = F.col("bad"), F.col("judged")
+    others = F.col("all_judged") - judged + PRIOR
+    rest = (F.col("all_bad") - bad) / others
+    pooled = F.col("all_bad") / (judged + others)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / judged + 1 / others))
+    return branches.join(parents, above).where(F.abs(bad / judged - rest) > APART * error).select(*above, level)
+
+
 def template_verdicts(urls: DataFrame) -> DataFrame:
     """Templates of ``urls`` (``host, level0.., bad``; ``bad`` is 0, 1 or NULL) with their share of bad URLs.
 
     One allowed URL is added to each template's labelled ones, so a single bad one rejects nothing.
+    Labels are summed per branch and joined back, so no task holds the whole tree of a large host.
 
     Returns one row per ``host`` and original levels with its merged ``template`` and ``bad_share``.
     """
     levels = [f"level{n}" for n in range(LEVELS)]
-    tree = borrow_labels(urls.groupBy("host", *levels).agg(
-        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("judged")))
+    tree = settle(borrow_labels(urls.groupBy("host", *levels).agg(
+        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("judged"))))
     above = ["host"]
     for level in levels:
-        branch, siblings = Window.partitionBy(*above, level), Window.partitionBy(*above)
-        bad, judged = F.sum("bad").over(branch), F.sum("judged").over(branch)
-        others = F.sum("judged").over(siblings) - judged + PRIOR
-        rest = (F.sum("bad").over(siblings) - bad) / others
-        pooled = (bad + rest * others) / (judged + others)
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest(judged, F.lit(1)) + 1 / others))
-        apart = (judged > 0) & (F.abs(bad / F.greatest(judged, F.lit(1)) - rest) > APART * error)
-        tree = tree.withColumn(f"{level}_merged", F.when(apart | (F.col(level) == ""), F.col(level)).otherwise("*"))
+        apart = settle(distinct_branches(tree, above, level)).withColumn("apart", F.lit(True))
+        tree = tree.join(apart, [*above, level], "left").withColumn(
+            f"{level}_merged", F.when(F.col("apart") | (F.col(level) == ""), F.col(level)).otherwise("*")).drop("apart")
         above.append(f"{level}_merged")
-    template = Window.partitionBy(*above)
-    share = F.sum("bad").over(template) / (F.sum("judged").over(template) + 1)
-    return tree.select(
+    shares = settle(tree.where("judged > 0").groupBy(*above).agg((F.sum("bad") / (F.sum("judged") + 1)).alias("bad_share")))
+    return tree.join(shares, above, "left").select(
         "host", *levels, F.concat(F.lit("/"), F.array_join(F.filter(F.array(*above[1:]), lambda x: x != ""), "/")).alias("template"),
-        share.alias("bad_share"))
+        F.coalesce("bad_share", F.lit(0.0)).alias("bad_share"))
 
 
 def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:

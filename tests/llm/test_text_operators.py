@@ -244,6 +244,12 @@ def test_unrelated_hosts_do_not_flip_a_url(spark):
         assert verdicts == ["allow", "allow", "allow", "allow" if labelled is good else "block", "allow"]
 
 
+def test_no_task_holds_the_templates_of_a_host(spark, monkeypatch):
+    monkeypatch.setattr(url_templates, "settle", lambda df: df, raising=False)
+    urls = spark.createDataFrame([(1, "http://wiki.net/wiki/Some_Page")], "page_id bigint, url string")
+    assert "Window" not in url_templates.filter_urls(urls)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_main_text_leaves_the_frame_out(spark):
     # an invented site whose frame repeats under a neutral name
     page = ('<html><head><title>t</title></head><body><nav>menu</nav><div class="top">Our site</div><div class="body"><h1>Title {n}</h1>'
