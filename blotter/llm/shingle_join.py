@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import components
@@ -311,7 +311,8 @@ def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     """
     found = near_copies(docs, size, percent)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "place")
-    group = Window.partitionBy("component_id", F.when(F.col("n_shingles") == 0, F.col("row_key")))
-    placed = found.withColumn("place", F.monotonically_increasing_id())
-    first = placed.withColumn("kept", (F.col("n_shingles") == 0) | (order == F.min(order).over(group)))
-    return keep_rows(docs, first)
+    placed = settle(found.withColumn("place", F.monotonically_increasing_id()))  # places must not change between reads
+    first = placed.where("n_shingles > 0").groupBy("component_id").agg(F.min(order).alias("least")).select(
+        "least.place", F.lit(True).alias("first"))
+    decided = placed.join(first, "place", "left").withColumn("kept", (F.col("n_shingles") == 0) | F.col("first").isNotNull())
+    return keep_rows(docs, decided)

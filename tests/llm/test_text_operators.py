@@ -110,6 +110,17 @@ def test_near_copies_of_one_text_equal_all_pairs(spark):
     assert [found[n]["component_id"] for n in range(len(sets))] == least and len(set(least)) > 1
 
 
+def test_no_task_holds_a_group_of_near_copies(spark, monkeypatch):
+    groups = [(5, 9, 5, 50), (6, 9, 5, 60), (6, 9, 5, 60), (None, 9, 5, 70), (7, 0, 7, 80), (7, 0, 7, 80), (None, 9, None, 90), (8, 9, 8, 10), (8, 9, 8, 10)]
+    found = spark.createDataFrame(groups, "doc_id bigint, n_shingles bigint, component_id bigint, row_key bigint")
+    monkeypatch.setattr(shingle_join, "near_copies", lambda *_: found)
+    monkeypatch.setattr(shingle_join, "keep_rows", lambda _, decisions: decisions)
+    decided = shingle_join.without_near_copies(found)
+    assert sorted((r["row_key"], r["kept"]) for r in decided.collect()) == [
+        (10, False), (10, True), (50, True), (60, False), (60, False), (70, False), (80, True), (80, True), (90, True)]
+    assert "Window" not in decided._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeated_bytes_equal_a_scan_of_every_string(docs, rows):
     found, first = _by_id(repeated_spans.without_repeats(docs)), {}
     for row in sorted(rows, key=lambda r: (r[0] is None, r[0])):
