@@ -21,10 +21,11 @@ def csv_scan(spark: SparkSession, path: str, schema=None, multi_line: bool = Tru
 
     Quoted fields may span lines; leading and trailing spaces are kept, since
     a trailing space is part of an exported value.  Without ``multi_line`` no
-    field may hold a line break, and large files are split over tasks.
+    field may hold a line break, and large files are split over tasks; a record
+    that a line break cuts then fails the read instead of coming back changed.
     """
     reader = (spark.read.option("header", True).option("multiLine", multi_line)
-              .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+              .option("mode", "PERMISSIVE" if multi_line else "FAILFAST").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)

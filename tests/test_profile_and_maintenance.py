@@ -79,3 +79,28 @@ def test_quarantine_accounts_for_every_row(spark, small_dir):
         valid, bad = maintenance.quarantine_rows(raw, spec)
         assert valid.count() + bad.count() == raw.count()
         assert bad.where(F.col("reason").isNull()).count() == 0
+
+
+def test_large_csv_exports_are_split_over_tasks(spark, tmp_path):
+    from blotter.plans.maintenance import land_csv_exports
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for name, id_col in (("crime_reports", "id"), ("arrests", "arrest_key")):
+        (tmp_path / name).write_text(f"{id_col},type\n" + "".join(f"{n},THEFT\n" for n in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        land_csv_exports(spark, str(tmp_path), str(tmp_path / "landed"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    landed = tmp_path / "landed" / "crime_reports.parquet"
+    assert spark.read.parquet(str(landed)).distinct().count() == 5000
+    assert len(list(landed.glob("part-*"))) > 1
+
+
+def test_a_cut_csv_record_is_not_landed(spark, tmp_path):
+    from blotter.plans.maintenance import land_csv_exports
+    for name, id_col in (("crime_reports", "id"), ("arrests", "arrest_key")):
+        (tmp_path / name).write_text(f'{id_col},type,note\n1,"THEFT\nOVER",x\n')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        land_csv_exports(spark, str(tmp_path), str(tmp_path / "landed"))
+    land_csv_exports(spark, str(tmp_path), str(tmp_path / "landed"), multi_line=True)
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "landed" / "crime_reports.parquet")).collect()] == [(1, "THEFT\nOVER", "x")]
