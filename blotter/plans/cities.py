@@ -169,8 +169,8 @@ def parse_arrests_positional(spark: SparkSession, tables_dir: str, out_dir: str
 def parsed_report_daily_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily totals, battery and theft counts from the staged city A table."""
     out = _out(spark, tables_dir, "parsed_report_daily_series", out_dir)
-    parsed = build_parse_reports_droplist(spark, tables_dir)
-    df = series.labelled_counts(parsed, _predicates("primary_type", REPORT_CATEGORIES)).persist()
+    df = shared(spark, tables_dir, "parsed_report_daily_series", ["crime_reports"], lambda: series.labelled_counts(
+        build_parse_reports_droplist(spark, tables_dir), _predicates("primary_type", REPORT_CATEGORIES)))
     _publish_labelled(df, out)
     return df
 
@@ -178,8 +178,8 @@ def parsed_report_daily_series(spark: SparkSession, tables_dir: str, out_dir: st
 def parsed_arrest_daily_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily totals and case-sensitive assault / larceny counts on exported text."""
     out = _out(spark, tables_dir, "parsed_arrest_daily_series", out_dir)
-    parsed = build_parse_arrests_positional(spark, tables_dir)
-    df = series.labelled_counts(parsed, _predicates("type_desc", ARREST_CATEGORIES)).persist()
+    df = shared(spark, tables_dir, "parsed_arrest_daily_series", ["arrests"], lambda: series.labelled_counts(
+        build_parse_arrests_positional(spark, tables_dir), _predicates("type_desc", ARREST_CATEGORIES)))
     _publish_labelled(df, out)
     return df
 

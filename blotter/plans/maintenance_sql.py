@@ -97,3 +97,39 @@ FROM rep_groups, range(CAST(k - 1 AS BIGINT)) WHERE k > 1
 UNION ALL
 SELECT 'arrests', CAST(arrest_key AS BIGINT), arrest_date, 'repeat'
 FROM arr_groups, range(CAST(k - 1 AS BIGINT)) WHERE k > 1"""
+
+_VERSIONS_CTE = f"""versions AS (
+  SELECT * FROM crime_reports UNION SELECT * FROM crime_report_updates
+)"""
+_VERSION_ORDER = f"PARTITION BY id ORDER BY {report_time('updated_on')} NULLS FIRST, updated_on"
+
+RECORD_CHANGE_LOG_SQL = f"""WITH {_VERSIONS_CTE},
+paired AS (
+  SELECT *, lag(updated_on) OVER ({_VERSION_ORDER}) AS previous_updated_on, row_number() OVER ({_VERSION_ORDER}) AS n FROM versions
+),
+fields AS (
+  FROM paired UNPIVOT INCLUDE NULLS (
+    new_value FOR column_name IN (COLUMNS(* EXCLUDE (id, updated_on, previous_updated_on, n))))
+),
+compared AS (
+  SELECT *, lag(new_value) OVER (PARTITION BY id, column_name ORDER BY n) AS old_value FROM fields
+)
+SELECT id, updated_on, previous_updated_on, column_name, old_value, new_value
+FROM compared WHERE n > 1 AND old_value IS DISTINCT FROM new_value"""
+
+DAILY_COUNT_LEDGER_SQL = f"""WITH {_VERSIONS_CTE},
+labels AS (SELECT unnest(['all', 'type1', 'type2']) AS label, unnest([NULL, 'BATTERY', 'THEFT']) AS offence),
+placed AS (
+  SELECT id, updated_on, CAST({report_time('updated_on')} AS DATE) AS published, label,
+         CASE WHEN offence IS NULL OR offence = primary_type THEN CAST({report_time('date')} AS DATE) END AS today
+  FROM versions, labels
+),
+paired AS (
+  SELECT *, lag(today) OVER ({_VERSION_ORDER.replace('BY id', 'BY id, label', 1)}) AS before FROM placed
+),
+moves AS (
+  SELECT published, label, today AS date, 1 AS added, 0 AS removed FROM paired WHERE today IS DISTINCT FROM before
+  UNION ALL SELECT published, label, before, 0, 1 FROM paired WHERE today IS DISTINCT FROM before
+)
+SELECT published, label, date, CAST(sum(added) AS BIGINT) AS added, CAST(sum(removed) AS BIGINT) AS removed
+FROM moves WHERE date IS NOT NULL GROUP BY published, label, date"""

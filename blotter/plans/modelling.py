@@ -17,11 +17,13 @@ from blotter.functions.calendar import with_calendar_features
 from blotter.functions.parsing import parse_report_time
 from blotter.operators import models as M
 from blotter.operators import series
-from blotter.operators.upsert import input_stamp
+from blotter.operators.forecasting import fit_lag_models, forecast_days
+from blotter.sources.once import input_stamp
 from blotter.plans.cities import build_daily_feature_table, lag_feature_table
+from blotter.plans.refresh import publish_series_csv
 from blotter.plans.shared import memo
-from blotter.session import job_output_dir
-from blotter.sources import read_table
+from blotter.session import ensure_checkpoint_dir, job_output_dir
+from blotter.sources import read_table, series_load, write_parquet_replacing
 from blotter.sources.files import path_exists
 
 SUITE = ("linear", "forest", "boosting")
@@ -204,14 +206,17 @@ def saved_models(spark: SparkSession, tables_dir: str) -> str:
 def score_dates(spark: SparkSession, folder: str, dates: DataFrame, models: list[str]) -> DataFrame:
     """Whole incidents that each saved model in ``models`` predicts for ``dates``.
 
-    A model that cannot be loaded gives its rows with the message in ``error``.
+    A model that cannot be loaded or fails while scoring gives its rows with the
+    message in ``error``.  Each model's rows are stored as soon as it is loaded, so
+    that a failing one is noticed here and not when the result is read.
     """
+    ensure_checkpoint_dir(dates.sparkSession)
     features = with_calendar_features(dates.select("date")).withColumn("crime_count", F.lit(0).cast("bigint"))
     scored = []
     for name in models:
         try:
             rows = M.load_model(f"{folder}/{name}").transform(features).select(
-                "date", F.col("prediction").cast("bigint").alias("predicted"), F.lit(None).cast("string").alias("error"))
+                "date", F.col("prediction").cast("bigint").alias("predicted"), F.lit(None).cast("string").alias("error")).checkpoint()
         except Exception as exc:  # reported in the model's rows, the others carry on
             rows = dates.select("date", F.lit(None).cast("bigint").alias("predicted"),
                                 F.lit(f"{type(exc).__name__}: {exc}").alias("error"))
@@ -308,3 +313,16 @@ def lag_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
         split.unpersist()
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, "
                                        "mae double, rmse double")
+
+
+def stored_series_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecasts of the thirty days after each stored daily series, from a lag model of its own.
+
+    The published series files are the input.  The fitted models are stored as a
+    table and the forecasts are made from what was stored.
+    """
+    out = out_dir or job_output_dir(spark, tables_dir, "stored_series_forecast")
+    publish_series_csv(spark, tables_dir, f"{out}/series")
+    stored = series_load(spark, f"{out}/series/*/*.csv")
+    write_parquet_replacing(fit_lag_models(stored, ["source", "label"]), f"{out}/models")
+    return forecast_days(spark.read.parquet(f"{out}/models"), ["source", "label"])

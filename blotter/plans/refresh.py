@@ -23,7 +23,7 @@ from blotter.plans.cities import (
     build_report_daily_series,
 )
 from blotter.session import job_output_dir
-from blotter.operators.upsert import input_stamp
+from blotter.sources.once import input_stamp
 from blotter.sources import publish_single_csv, read_table
 from blotter.sources.files import _fs, _swap_into_place, path_exists
 

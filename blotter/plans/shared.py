@@ -37,7 +37,9 @@ def shared(spark: SparkSession, tables_dir: str, name: str, tables: Sequence[str
     stamp = input_stamp(spark, tables_dir, tables)
     hit = _ENTRIES.get(key)
     if hit is not None and hit[0] == stamp:
-        return hit[1]
+        stored = hit[1].storageLevel
+        # clearing the session's cache drops the rows but leaves this entry
+        return hit[1] if stored.useMemory or stored.useDisk else hit[1].persist(StorageLevel.MEMORY_AND_DISK)
     if hit is not None:
         hit[1].unpersist()
     df = build().persist(StorageLevel.MEMORY_AND_DISK)

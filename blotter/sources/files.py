@@ -1,9 +1,9 @@
 """Writing outputs so that readers never see a half-written result.
 
 Every writer stages its output in a fresh sibling folder first and only then
-moves it into place through the Hadoop FileSystem API, so a stop at any point
-leaves either the previous complete output or the new complete one.  Only
-folders created by these helpers in the same call are ever removed.
+moves it into place through the Hadoop FileSystem API.  Replacing an output takes
+two moves: a stop between them leaves the target missing, with the previous output
+beside it under ``.previous-`` and the new one under ``.staging-``, both complete.
 """
 
 from __future__ import annotations
@@ -39,6 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def _staging_sibling(path: str, tag: str) -> str:
     return f"{path.rstrip('/')}.{tag}-{uuid.uuid4().hex[:12]}"
 
@@ -97,6 +102,14 @@ def _write_small_file(fs, jpath, text: str) -> None:
     stream.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def _concat_capable(fs, jpath) -> bool:
     """Whether the filesystem can join files by metadata alone (HDFS can)."""
     try:

@@ -40,11 +40,16 @@ def csv_scan_infer(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 def series_load(spark: SparkSession, path: str, date_col: str = "date",
                 value_col: str = "value") -> DataFrame:
-    """Read a published daily series (headed CSV of ISO dates and counts).
+    """Read published daily series (headed CSV files of ISO dates and counts).
 
     The schema is given, so no inference pass runs; rows come back as
-    ``date date, value bigint`` whatever the stored column names were.
+    ``source, label, date, value`` whatever the stored column names were.  A file
+    ``<source>/<label>.csv`` names its series; ``path`` may be a pattern that
+    matches many.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.select(F.to_date(F.col(date_col), "yyyy-MM-dd").alias("date"),
+    place = F.split(F.col("_metadata.file_path"), "/")
+    return raw.select(F.url_decode(F.element_at(place, -2)).alias("source"),
+                      F.regexp_replace(F.url_decode(F.element_at(place, -1)), r"\.csv$", "").alias("label"),
+                      F.to_date(F.col(date_col), "yyyy-MM-dd").alias("date"),
                       F.col(value_col).cast("bigint").alias("value"))

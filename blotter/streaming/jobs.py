@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.parsing import parse_report_time
-from blotter.operators import upsert
+from blotter.operators import revisions
 from blotter.session import job_output_dir
-from blotter.sources.files import _fs, _swap_into_place, path_exists
+from blotter.sources.files import _fs, _swap_into_place, is_folder, path_exists, read_small_file
+from blotter.sources.once import input_stamp
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
@@ -34,15 +35,22 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-# Export parts per micro-batch.  Every batch pays a fixed cost (a commit, and
-# for the revision merge a rewrite of the touched buckets), so batches take
-# many parts at once; one part per batch would mean one batch per export file.
+# Export parts per micro-batch.  Every batch pays a fixed cost (a commit and its
+# own output files), so batches take many parts at once; one part per batch would
+# mean one batch per export file.
 FILES_PER_TRIGGER = 1000
 
 
 def export_stream(spark: SparkSession, source_dir: str, file_glob: str,
                   max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """A file stream over the export parts in ``source_dir`` matching ``file_glob``."""
+    """A file stream over the export parts in ``source_dir`` matching ``file_glob``.
+
+    When ``file_glob`` names one table that is stored as a folder, its part files
+    are the stream.
+    """
+    own_folder = f"{source_dir.rstrip('/')}/{file_glob}"
+    if "*" not in file_glob and is_folder(spark, own_folder):
+        source_dir, file_glob = own_folder, "*"
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", file_glob)
@@ -121,10 +129,7 @@ def _stream_token(spark: SparkSession, out: str) -> str:
     path = f"{out}/stream_token"
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
-        stream = fs.open(jpath)
-        token = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        stream.close()
-        return token.strip()
+        return read_small_file(spark, path).strip()
     token = uuid.uuid4().hex[:12]
     stream = fs.create(jpath, False)
     stream.write(bytearray(token.encode("utf-8")))
@@ -137,23 +142,25 @@ def streaming_update_merge(spark: SparkSession, tables_dir: str, out_dir: str |
                            max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Apply the revision export as a stream to the current city A table.
 
-    The current table starts as ``crime_reports``.  Each micro-batch is merged
-    with :func:`blotter.operators.upsert.merge_batch`: the latest version per
-    id wins, so an older version arriving late never overwrites a newer one,
-    and a replayed batch is recognised by its snapshot and skipped.  A changed
+    The current table starts as ``crime_reports``.  Each micro-batch is added as a
+    part of its own (:mod:`blotter.operators.revisions`), so it writes no more than
+    it brings; now and then the parts are folded into one.  The latest version per
+    id wins, so an older version arriving late never overwrites a newer one, and a
+    replayed batch is recognised by its name and skipped.  A changed
     ``crime_reports`` starts a new table and reads the revisions again.
     """
     base = f"{tables_dir.rstrip('/')}/crime_reports.parquet"
-    out = (out_dir or job_output_dir(spark, tables_dir, "streaming_update_merge")) + f"/{upsert.input_stamp(spark, base)}"
+    out = (out_dir or job_output_dir(spark, tables_dir, "streaming_update_merge")) + f"/{input_stamp(spark, base)}"
     table = f"{out}/current"
-    upsert.create_current(spark.read.parquet(base), table)
+    revisions.create(spark.read.parquet(base), table)
     token = _stream_token(spark, out)
     stream = export_stream(spark, tables_dir, file_glob, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_batch(batch, table, f"{token}-{batch_id}")
+        revisions.add(batch, table, f"{token}-{batch_id}")
+        revisions.compact(spark, table)
 
     query = (stream.writeStream.option("checkpointLocation", f"{out}/checkpoint")
              .foreachBatch(merge).trigger(availableNow=True).start())
     query.awaitTermination()
-    return upsert.read_current(spark, table)
+    return revisions.current(spark, table)

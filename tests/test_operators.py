@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import parsing
 from blotter.functions.calendar import with_calendar_features
-from blotter.operators import diagnostics, forecasting, profiling, series, upsert
+from blotter.operators import diagnostics, forecasting, profiling, revisions, series
 from blotter.operators import models as M
 from blotter.operators.cleaning import REPORTS, latest_versions
 from blotter.plans import maintenance
@@ -244,13 +244,13 @@ def test_latest_version_wins_even_when_late(spark, scratch):
     v2 = {**v1, "primary_type": "BATTERY", "updated_on": "02/03/2020 10:00:00 AM"}
     v3 = {**v1, "primary_type": "ROBBERY", "updated_on": "garbled"}
     table = os.path.join(scratch, "late-upsert")
-    upsert.create_current(_report_rows(spark, [v1]), table)
-    upsert.merge_batch(_report_rows(spark, [v2]), table, "b1")
-    upsert.merge_batch(_report_rows(spark, [v1, v3]), table, "b2")
-    assert upsert.merge_batch(_report_rows(spark, [v1]), table, "b2") is False
-    kept = upsert.read_current(spark, table)
-    upsert.merge_batch(_report_rows(spark, [{**v2, "id": 6}]), table, "b3")
-    assert upsert.read_current(spark, table).count() == 2
+    revisions.create(_report_rows(spark, [v1]), table)
+    revisions.add(_report_rows(spark, [v2]), table, "b1")
+    revisions.add(_report_rows(spark, [v1, v3]), table, "b2")
+    assert revisions.add(_report_rows(spark, [v1]), table, "b2") is False
+    kept = revisions.current(spark, table)
+    revisions.add(_report_rows(spark, [{**v2, "id": 6}]), table, "b3")
+    assert revisions.current(spark, table).count() == 2
     cur = kept.collect()  # a result read before a merge stays readable
     assert len(cur) == 1 and cur[0]["primary_type"] == "BATTERY"
     latest = latest_versions(_report_rows(spark, [v3, v1])).first()
@@ -267,7 +267,7 @@ def test_csv_publish_and_load_round_trip(spark, scratch):
     with open(path) as fh:
         assert fh.read().splitlines() == ["date,value", "2024-01-01,2", "2024-01-03,7"]
     back = series_load(spark, path).collect()
-    assert [tuple(r) for r in back] == [(D(2024, 1, 1), 2), (D(2024, 1, 3), 7)]
+    assert [tuple(r) for r in back] == [("roundtrip", "series", D(2024, 1, 1), 2), ("roundtrip", "series", D(2024, 1, 3), 7)]
     # invented text values for the test: spaces, commas, quotes and a line break
     texts = spark.createDataFrame([("THEFT ", 'a, "b"'), ("x\ny", None)], "t string, u string")
     folder = os.path.join(scratch, "roundtrip", "texts")

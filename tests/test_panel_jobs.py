@@ -57,24 +57,3 @@ def test_daily_totals_all_equals_merged_counts(spark, mid_dir):
     assert totals.exceptAll(merged).count() == 0 and merged.exceptAll(totals).count() == 0
     kpis = cities.dashboard_kpis(spark, mid_dir).first()
     assert kpis["sources"] == 2 and kpis["days"] == merged.count()
-
-
-def test_seasonal_search_selects_lowest_aic(spark, small_dir):
-    from pyspark.sql import functions as F
-    search = panel.seasonal_order_search(spark, small_dir).collect()
-    by_series = {}
-    for r in search:
-        by_series.setdefault((r["scope"], r["label"]), []).append(r)
-    assert by_series
-    for rows in by_series.values():
-        chosen = [r for r in rows if r["selected"]]
-        assert len(chosen) == 1 and chosen[0]["status"] == "ok"
-        ok = [r["aic"] for r in rows if r["status"] == "ok"]
-        assert chosen[0]["aic"] == min(ok)
-    summary = panel.seasonal_model_summary(spark, small_dir)
-    forecasts = panel.seasonal_forecast(spark, small_dir)
-    per = forecasts.groupBy("scope", "label").count()
-    joined = summary.where(F.col("status") == "ok").join(per, ["scope", "label"])
-    assert joined.where(F.col("count") != F.col("n_test")).count() == 0
-    back = panel.seasonal_backtest(spark, small_dir)
-    assert back.count() == 9 and back.where(F.col("status") == "ok").count() == joined.count()

@@ -21,6 +21,8 @@ CASES = [
     (maintenance.dedupe_reports, maintenance_sql.DEDUPE_REPORTS_SQL),
     (maintenance.upsert_report_updates, maintenance_sql.UPSERT_REPORT_UPDATES_SQL),
     (maintenance.incremental_daily_refresh, maintenance_sql.INCREMENTAL_DAILY_REFRESH_SQL),
+    (maintenance.record_change_log, maintenance_sql.RECORD_CHANGE_LOG_SQL),
+    (maintenance.daily_count_ledger, maintenance_sql.DAILY_COUNT_LEDGER_SQL),
     (maintenance.quarantine_invalid_rows, maintenance_sql.QUARANTINE_INVALID_ROWS_SQL),
 ]
 
