@@ -31,8 +31,8 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 #: Tasks whose open sequences meet in one task of the next round.
 FAN_IN = 64
-#: Texts of this many different words are kept with their ids in a worker.
-CACHED_WORDS = 400_000
+#: Bytes of words and ids that a task keeps, with 150 more for each word.
+CACHED_BYTES = 16 << 20
 #: The split pattern that belongs to the byte-level rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,14 +48,15 @@ class _WordIds(dict):
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
-        self._encode = encode
+        self._encode, self._held = encode, 0
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[-1].isspace():
             raise KeyError(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = np.array(self._encode(" " + word), "<u4").tobytes()
+        ids = np.array(self._encode(" " + word), "<u4").tobytes()
+        if self._held < CACHED_BYTES:  # common words come early
+            self._held += len(word) + len(ids) + 150
+            self[word] = ids
         return ids
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; a longer single text forms a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -33,7 +33,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     base = np.full(size, _BASE, np.uint64)
     back = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
@@ -41,6 +40,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(base, dtype=np.uint64), np.cumprod(back, dtype=np.uint64)
 
 
+@lru_cache(maxsize=1)
+def _block_powers() -> tuple[np.ndarray, np.ndarray]:
+    """The one table that a worker keeps: it serves every block but single longer texts."""
+    return _powers(BLOCK_BYTES + 1)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str,
                 block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into blocks ``(rows, bytes, offsets)`` of whole texts; NULL is empty."""
@@ -59,14 +64,14 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str,
             yield (batch.slice(start, stop - start), whole[ends[start]:ends[stop]],
                    ends[start:stop + 1] - ends[start])
             start = stop
+    pa.default_memory_pool().release_unused()  # workers live on after their task
 
 
 class RangeHasher:
     """Hashes of arbitrary byte ranges of one block, from prefix sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(int(len(data)).bit_length(), 16)
-        self._up, self._down = _powers(size)
+        self._up, self._down = _block_powers() if len(data) <= BLOCK_BYTES else _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * self._up[:len(data)], out=self._sums[1:])
 
