@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.series import _keys
@@ -206,3 +206,37 @@ def approx_quantiles(series: DataFrame, keys: Sequence[str],
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     return agg.select(*k, F.posexplode("vals").alias("pos", "value")).select(
         *k, F.element_at(qarr, F.col("pos") + 1).alias("q"), F.col("value").cast("bigint").alias("value"))
+
+
+#: Registers of a distinct-count sketch as a power of two: about 0.8 percent standard error in 16 KB.
+SKETCH_SIZE = 14
+
+
+def part_profile(rows: DataFrame, part: Column) -> DataFrame:
+    """Profile of each part of ``rows``: ``part, column_name, rows, missing, sketch``.
+
+    One aggregate reads the rows once.  Sketches of several parts can be merged
+    later, which exact distinct counts cannot.
+    """
+    found = []
+    for place, name in enumerate(rows.columns):
+        value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        found += [F.count_if(F.col(name).isNull()).alias(f"missing_{place}"), F.hll_sketch_agg(value, SKETCH_SIZE).alias(f"sketch_{place}")]
+    wide = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"), *found)
+    return wide.select("part", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col("rows").alias("rows"), F.col(f"missing_{place}").alias("missing"),
+                 F.col(f"sketch_{place}").alias("sketch")) for place, name in enumerate(rows.columns)])))
+
+
+def running_profile(profiles: DataFrame) -> DataFrame:
+    """Each part's profile with all parts before it, NULL first: ``part, column_name, rows_so_far, ...``.
+
+    A part may have several profiles, one per delivery of its rows.
+    """
+    merged = profiles.groupBy("part", "column_name").agg(F.sum("rows").alias("rows"), F.sum("missing").alias("missing"),
+                                                         F.hll_union_agg("sketch").alias("sketch"))
+    so_far = Window.partitionBy("column_name").orderBy(F.col("part").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    return merged.select("part", "column_name", F.sum("rows").over(so_far).alias("rows_so_far"),
+                         F.sum("missing").over(so_far).alias("missing_so_far"),
+                         F.hll_union_agg("sketch").over(so_far).alias("sketch")).select(
+        "part", "column_name", "rows_so_far", "missing_so_far", F.hll_sketch_estimate("sketch").alias("distinct_so_far"))

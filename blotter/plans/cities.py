@@ -218,14 +218,13 @@ def rule_category_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.rule_counts(reports.unionByName(arrests), rules)
 
 
-def lag_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lag and rolling-mean features over observed days; the first 30 rows drop out.
+def lag_features(daily: DataFrame) -> DataFrame:
+    """Lag and rolling-mean features of ``date, count``; offsets count rows and the first 30 rows drop out.
 
     The daily table holds one row per day (bounded by the calendar, not by the
-    data volume), so its date-ordered window runs in a single task.
+    data volume), so its date-ordered window runs in a single task.  Other columns
+    are kept at the end.
     """
-    daily = build_merged_daily_counts(spark, tables_dir).select(
-        "date", F.col("value").alias("count"))
     feats = daily.withColumns({
         "day_of_week": day_of_week("date"),
         "month": F.month("date"),
@@ -238,7 +237,12 @@ def lag_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.select(
         "date", "count", "day_of_week", "month", "week_of_year",
         *[F.col(f"lag{k}").cast("double").alias(f"lag{k}") for k in (1, 7, 30)],
-        "rolling7", "rolling30")
+        "rolling7", "rolling30", *[name for name in daily.columns if name not in ("date", "count")])
+
+
+def lag_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag and rolling-mean features of the merged daily counts over observed days."""
+    return lag_features(build_merged_daily_counts(spark, tables_dir).select("date", F.col("value").alias("count")))
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

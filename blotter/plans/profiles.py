@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.parsing import whole_int
+from blotter.functions.parsing import parse_report_time, whole_int
 from blotter.operators import profiling
 from blotter.plans.cities import build_daily_feature_table, build_parse_arrests_positional
 from blotter.session import job_output_dir
 from blotter.sources import read_table, write_text_report
+from blotter.sources.once import input_stamp, write_once
 
 FEATURE_COLUMNS = ["crime_count", "day", "month", "year", "day_of_week", "is_weekend"]
 
@@ -81,3 +82,19 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric daily feature table columns."""
     return profiling.correlation_matrix(build_daily_feature_table(spark, tables_dir),
                                         FEATURE_COLUMNS)
+
+
+def running_export_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows, missing and distinct values per column of city A's exports, growing month by month.
+
+    The month is that of a row's last change.  Each export's profile is stored
+    once with mergeable sketches; a new export adds its own and no other is read again.
+    """
+    out = out_dir or job_output_dir(spark, tables_dir, "running_export_profile")
+    month = F.trunc(F.to_date(parse_report_time("updated_on")), "month")
+    stored = None
+    for name in ("crime_reports", "crime_report_updates"):
+        path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+        part = write_once(profiling.part_profile(spark.read.parquet(path), month), f"{out}/{input_stamp(spark, path)}")
+        stored = part if stored is None else stored.unionByName(part)
+    return profiling.running_profile(stored).withColumnRenamed("part", "month")

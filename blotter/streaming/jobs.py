@@ -1,4 +1,4 @@
-"""Streaming jobs: ingest record versions, keep daily counts, apply revisions.
+"""Streaming jobs: ingest record versions, keep counts and features, apply revisions.
 
 Each job reads an export folder as a file stream (new files are new
 micro-batches), keeps its progress in a checkpoint folder and can be stopped
@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.parsing import parse_report_time
 from blotter.operators import revisions
+from blotter.operators.cleaning import ARRESTS, REPORTS, clean_incidents
+from blotter.plans.cities import lag_features
 from blotter.session import job_output_dir
 from blotter.sources.files import _fs, _swap_into_place, is_folder, path_exists, read_small_file
 from blotter.sources.once import input_stamp
@@ -124,6 +126,44 @@ def streaming_daily_counts(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(table).select("date", "value")
 
 
+def streaming_lag_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           file_globs: dict[str, str] | None = None,
+                           max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Lag features of the merged daily counts while both exports arrive as streams.
+
+    Streaming state holds the count of every day.  Each batch re-emits the days it
+    changed; a changed or new day also changes the features of the 30 rows after it.
+    Those rows alone replace their old ones in the feature table and are listed
+    under ``emitted`` for consumers.  Counts are absolute, so a batch that is
+    repeated after a stop writes what it wrote before.
+    """
+    out = out_dir or job_output_dir(spark, tables_dir, "streaming_lag_features")
+    _use_rocksdb(spark)
+    days = None
+    for spec in (REPORTS, ARRESTS):
+        glob = (file_globs or {}).get(spec.name, f"{spec.name}.parquet")
+        stream = clean_incidents(export_stream(spark, tables_dir, glob, max_files_per_trigger), spec).select("date")
+        days = stream if days is None else days.unionByName(stream)
+    counts = days.where("date IS NOT NULL").groupBy("date").agg(F.count(F.lit(1)).alias("count"))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.persist()
+        _replace_days(changed, batch_id, f"{out}/daily")
+        daily = spark.read.parquet(f"{out}/daily").join(changed.select("date", F.lit(True).alias("new")), "date", "left")
+        near = F.max("new").over(Window.partitionBy().orderBy("date").rowsBetween(-30, 0))
+        emitted = f"{out}/emitted/{batch_id}"
+        lag_features(daily.withColumn("new", near)).where("new").drop("new").write.mode("overwrite").parquet(emitted)
+        _replace_days(spark.read.parquet(emitted), batch_id, f"{out}/features")
+        changed.unpersist()
+
+    query = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
+             .foreachBatch(refresh).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if not path_exists(spark, f"{out}/features"):
+        return lag_features(spark.createDataFrame([], "date date, count bigint"))
+    return spark.read.parquet(f"{out}/features")
+
+
 def _stream_token(spark: SparkSession, out: str) -> str:
     """A token naming this stream's lifetime, so batch markers never collide."""
     path = f"{out}/stream_token"
