@@ -1,6 +1,6 @@
 """Reading tables and exports, and publishing results safely."""
 
-from blotter.sources.tables import read_table, csv_scan, csv_scan_infer, series_load
+from blotter.sources.tables import read_table, csv_scan, series_load
 from blotter.sources.files import (
     publish_single_csv,
     write_csv_folder,
@@ -10,6 +10,6 @@ from blotter.sources.files import (
 )
 
 __all__ = [
-    "read_table", "csv_scan", "csv_scan_infer", "series_load", "publish_single_csv", "write_csv_folder",
+    "read_table", "csv_scan", "series_load", "publish_single_csv", "write_csv_folder",
     "write_parquet_replacing", "write_text_report", "path_exists",
 ]

@@ -32,12 +32,6 @@ def csv_scan(spark: SparkSession, path: str, schema=None, multi_line: bool = Tru
     return reader.csv(path)
 
 
-def csv_scan_infer(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read a headed CSV and infer column types (one extra pass over the file)."""
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("sep", sep).csv(path))
-
-
 def series_load(spark: SparkSession, path: str, date_col: str = "date",
                 value_col: str = "value") -> DataFrame:
     """Read published daily series (headed CSV files of ISO dates and counts).
