@@ -116,15 +116,18 @@ def row_size(text_col: str):
 
 
 def mixed_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The mix itself: rows of ``docs``, repeated or cut as :func:`mix_sources` says."""
+    """The mix itself: rows of ``docs``, repeated or cut as :func:`mix_sources` says.
+
+    Rows with the same id and number of words all follow the greatest of their plans.
+    """
     mix = mix_sources(sized_documents(docs, labels)).where("taken > 0").select(
-        F.col("doc_id").alias("__id"), F.col("size").alias("__size"), "copies", "part")
-    mix = mix.dropDuplicates(["__id", "__size"])
+        F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.struct("copies", "part").alias("plan"))
+    mix = mix.groupBy("__id", "__size").agg(F.max("plan").alias("__plan"))
     taken = docs.withColumn("__size", row_size("text")).withColumnRenamed("doc_id", "__doc").join(
         mix.withColumnRenamed("__size", "__of"),
         F.col("__doc").eqNullSafe(F.col("__id")) & (F.col("__size") == F.col("__of")))
-    pieces = F.concat(F.array_repeat(F.lit(-1).cast("bigint"), F.col("copies")),
-                      F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<bigint>")))
+    pieces = F.concat(F.array_repeat(F.lit(-1).cast("bigint"), F.col("__plan.copies")),
+                      F.when(F.col("__plan.part") > 0, F.array("__plan.part")).otherwise(F.array().cast("array<bigint>")))
     words = F.regexp_extract_all(F.col("text"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     cut = F.when(F.col("__words") < 0, F.col("text")).otherwise(
         F.array_join(F.slice(words, F.lit(1), F.greatest(F.lit(1), F.col("__words").cast("int"))), ""))

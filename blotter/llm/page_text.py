@@ -32,7 +32,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of the text.
-FRAME = frozenset("head nav footer aside form script style noscript template iframe object svg canvas button select "
+FRAME = frozenset("head nav footer aside script style noscript template iframe object svg canvas button select "
                   "textarea dialog menu".split())
 FRAME_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
 #: Words in a class or id that mark an element as frame.
@@ -40,6 +40,14 @@ FRAME_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb b
                         "cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice popup promo "
                         "related replies respond share sharing sidebar signup social sponsor sponsored subscribe widget".split())
 CLOSED_BY_BLOCK = frozenset(("p",))
+#: Elements whose end tag may be missing: by start tag, the open ones that it ends, and where the search for them stops.
+_CELLS, _ROWS = frozenset(("td", "th")), frozenset(("td", "th", "tr"))
+_PARTS = _ROWS | {"thead", "tbody", "tfoot"}
+ENDED_BY = {"li": (frozenset(("li",)), frozenset(("ul", "ol"))), "dt": (frozenset(("dt", "dd")), frozenset(("dl",))),
+            "dd": (frozenset(("dt", "dd")), frozenset(("dl",))), "td": (_CELLS, frozenset(("table",))), "th": (_CELLS, frozenset(("table",))),
+            "tr": (_ROWS, frozenset(("table",))), **{tag: (_PARTS, frozenset(("table",))) for tag in ("thead", "tbody", "tfoot")}}
+#: A form around one of these holds the page and is not an entry form.
+PAGE_PARTS = frozenset("article h1 main nav".split())
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 NAME = re.compile(r"[a-z]+")
 #: First words of the names in a class or id.
@@ -60,6 +68,7 @@ class _Blocks(HTMLParser):
         self._found: list[tuple[str, bool, list[tuple[tuple[int, ...], str]]]] = []
         self._named = 0
         self._wrappers: set[int] = set()  # named elements that hold an article
+        self._forms: set[int] = set()
 
     def _end_block(self) -> None:
         if self._text:
@@ -80,6 +89,15 @@ class _Blocks(HTMLParser):
                         break
                     if self._open[depth][0] not in INLINE:
                         break
+        if tag in ENDED_BY:
+            ended, around = ENDED_BY[tag]
+            first = len(self._open)
+            for depth in range(len(self._open) - 1, 0, -1):
+                if self._open[depth][0] in around:
+                    break
+                if self._open[depth][0] in ended:
+                    first = depth
+            del self._open[first:]
         if tag in VOID:
             return
         _, path, frame, article, named = self._open[-1]
@@ -89,7 +107,13 @@ class _Blocks(HTMLParser):
                  or (known.get("role") or "").lower() in FRAME_ROLES)
         # an article's class also lists its topics, as in ``category-sharing``
         says = LEADING.findall(label) if tag == "article" else NAME.findall(HAS_OR_LACKS.sub(" ", label))
-        if tag not in ("html", "body", "main") and not FRAME_NAMES.isdisjoint(says):
+        if tag in PAGE_PARTS:
+            self._wrappers.update(self._forms.intersection(named))
+        if tag == "form":
+            self._named += 1
+            self._forms.add(self._named)
+            named = (*named, self._named)
+        elif tag not in ("html", "body", "main") and not FRAME_NAMES.isdisjoint(says):
             self._named += 1
             named = (*named, self._named)
         elif named and not frame and (tag == "main" or tag == "article" and all(x[0] != "article" for x in self._open)):
@@ -113,6 +137,8 @@ class _Blocks(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        told = [named for _, _, parts in self._found for named, data in parts if data.strip()]
+        self._wrappers.update(form for form in self._forms if all(form in named for named in told))
         for path, article, parts in self._found:
             text = SPACE.sub(" ", "".join(data for named, data in parts if self._wrappers.issuperset(named))).strip(" ")
             if text:
@@ -122,12 +148,12 @@ class _Blocks(HTMLParser):
 def page_blocks(html: str) -> list[tuple[str, str]]:
     """``(element path, text)`` of the blocks that are not frame by name.
 
-    On a page with an article only the blocks inside articles count.
+    Where articles hold most of a page's text, only the blocks inside them count.
     """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    inside = any(article for _, article, _ in parser.blocks)
+    inside = 2 * sum(len(text) for _, article, text in parser.blocks if article) > sum(len(text) for _, _, text in parser.blocks)
     return [(path, text) for path, article, text in parser.blocks if article or not inside]
 
 

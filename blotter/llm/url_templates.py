@@ -53,7 +53,7 @@ def path_segments(path: Column) -> list[Column]:
         part.rlike(r"^[^.]*\d[^.]*(\.\w{1,5})?$") | (F.length(part) > 24),
         F.concat(F.lit("*"), F.regexp_extract(part, r"(\.\w{1,5})?$", 0))).otherwise(part))
     first = [F.coalesce(F.get(coded, F.lit(level)), F.lit("")) for level in range(LEVELS - 1)]
-    return [*first, F.array_join(F.slice(coded, LEVELS, 1000), "/")]
+    return [*first, F.array_join(F.slice(coded, F.lit(LEVELS), F.greatest(F.size(coded), F.lit(0))), "/")]
 
 
 def borrow_labels(tree: DataFrame) -> DataFrame:

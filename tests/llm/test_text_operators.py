@@ -313,3 +313,27 @@ def test_pipeline_stages_take_odd_rows(spark, docs):
     for result in (good, exact_dedup.without_exact_copies(docs), shingle_join.without_near_copies(docs), mixing.mixed_rows(docs, labels)):
         assert result.columns == docs.columns and result.count() > 0
     assert [name for name, _ in corpus_pipeline.STAGES][-1] == "best-fit packing"
+
+
+def test_pages_keep_text_in_forms_open_lists_and_beside_teasers():
+    # made-up pages for the test
+    def texts(html):
+        return [text for _, text in page_text.page_blocks(html)]
+
+    story = "A long story that fills the page, told at some length."
+    assert texts(f"<body><div><p>{story}</p></div><article>Teaser</article></body>") == [story, "Teaser"]
+    assert texts(f"<body><p>Left out</p><article>{story}</article></body>") == [story]
+    assert texts(f"<body><form><h1>Title</h1><p>{story}</p></form></body>") == ["Title", story]
+    assert texts(f"<body><form><p>{story}</p></form></body>") == [story]
+    assert texts(f"<body><p>{story}</p><form>Your mail</form></body>") == [story]
+    assert texts("<ul><li>One<li class=ad>Buy<li>Two<ul><li>Inner</ul></ul><p>End") == ["One", "Two", "Inner", "End"]
+    assert texts("<table><tr><td>a<td class=promo>b<td>c<tr><td>d</table>") == ["a", "c", "d"]
+
+
+def test_mixing_takes_any_further_columns(spark):
+    rows = [(n, f"s{n % 2}", "some words " * (n + 1), n, n, "k") for n in range(12)]
+    docs = spark.createDataFrame([*rows, rows[3]], "doc_id bigint, source string, text string, part int, copies int, key string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int")
+    mixed = mixing.mixed_rows(docs, labels)
+    assert mixed.columns == docs.columns and all(row.part == row.doc_id and row.key == "k" for row in mixed.collect())
+    assert sorted(mixed.collect()) == sorted(mixing.mixed_rows(docs.repartition(5), labels).collect())
