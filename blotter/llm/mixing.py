@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.quality_classifier import classify
 from blotter.llm.tables import settle
 from blotter.sources.tables import read_table
 
@@ -101,13 +102,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 def sized_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, source, size, quality`` of every document.
 
-    Documents labelled good weigh twice, those labelled bad half as much as
-    documents without a label.  Texts are read once, for their word counts.
+    The quality classifier, fitted on ``labels``, weighs each document from 0.5
+    (surely bad) to 2 (surely good).  Weights are rounded, so that sums taken in
+    another order cannot change a draw.
     """
-    judged = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
-    weight = F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0)
-    return (docs.select("doc_id", "source", row_size("text").alias("size"))
-            .join(judged, "doc_id", "left").select("doc_id", "source", "size", weight.alias("quality")))
+    sized = docs.select("doc_id", "text", "source", F.col("source").alias("host"), F.lit("").alias("path"), row_size("text").alias("size"))
+    judged = classify(sized, labels, carried=("source", "size"))
+    return judged.select("doc_id", "source", "size", (0.5 + 1.5 * F.round("quality", 2)).alias("quality"))
 
 
 def row_size(text_col: str):

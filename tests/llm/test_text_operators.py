@@ -29,6 +29,7 @@ from blotter.llm import (
     shingle_join,
     url_templates,
 )
+from blotter.sources.tables import read_table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, row_key string, digest int, place int"
 
@@ -190,6 +191,29 @@ def test_classifier_tells_held_out_junk_apart(spark):
     assert sum(found[n]["kept"] == (n < 150) for n in found if n % 3) >= 195
 
 
+def test_classifier_agrees_with_labels_it_has_not_seen(spark, mid_dir):
+    docs, labels = (read_table(spark, mid_dir, name) for name in ("documents", "labels"))
+    judged = quality_classifier.judged_documents(docs, labels.where("doc_id % 2 = 0"))
+    unseen = judged.select("doc_id", "kept").join(labels.where("doc_id % 2 = 1"), "doc_id").select("kept", "quality").collect()
+    assert len(unseen) > 100 and np.mean([row.kept == bool(row.quality) for row in unseen]) > 0.97
+
+
+def test_other_documents_of_a_site_decide_on_unclear_texts(spark):
+    # invented texts: plain ones, junk, and one that is half of each on three sites
+    rng = random.Random(2)
+    plain = [" ".join(rng.choices(["river", "stone", "garden", "walks"], k=40)) for _ in range(80)]
+    junk = [" ".join(word + "#" for word in text.split()) for text in plain]
+    unclear = " ".join(plain[0].split()[:20] + junk[1].split()[:20])
+    rows = [(n, text, "fine.org" if n < 80 else "junk.org", "/") for n, text in enumerate(plain + junk)]
+    rows += [(1001, unclear, "fine.org", "/"), (1002, unclear, "junk.org", "/"), (1003, unclear, "alone.org", "/")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, host string, path string")
+    labels = spark.createDataFrame([(n, int(n < 80)) for n in range(160)], "doc_id bigint, quality int")
+    alone = _by_id(quality_classifier.classify(docs, labels))[1003]
+    found = _by_id(quality_classifier.classify(docs, labels, threshold=alone["score"]))
+    assert abs(alone["quality"] - alone["score"]) < 1e-6  # a site of one document has nothing to add to its text
+    assert found[1001]["kept"] and not found[1002]["kept"]
+
+
 def test_sparse_sites_stay_near_the_corpus(spark):
     scored = spark.createDataFrame([("big", "a", 0.1)] * 200 + [("good", "a", 0.9)] * 200 + [("new", "a", 0.1)],
                                    "host string, path string, score double")
