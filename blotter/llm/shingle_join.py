@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import components
@@ -37,6 +37,8 @@ MATCHES = (1, 2, 4, 8, 16)
 COMMON = 32
 #: Sets per common shingle that all others are compared with first.
 HUBS = 2
+#: Sets under one shingle that a single task compares with each other, about.
+BLOCK = 2048
 #: Columns of a set's parity map, 64 bits each.
 PARITY = ("parity0", "parity1", "parity2", "parity3")
 
@@ -113,6 +115,12 @@ def parity_map(found: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def bits_apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many bits parity maps differ, row by row."""
+    # of a negative number numpy counts the bits of its absolute value
+    return np.bitwise_count((left ^ right).astype(np.uint64)).sum(axis=-1, dtype=np.int64)
+
+
 def _signature(found: np.ndarray) -> int | None:
     """A 64-bit name of a whole set; ``None`` for the empty one."""
     if not len(found):
@@ -171,7 +179,8 @@ def _candidates(percent: int):
     meetings are passed over.  ``slack`` is how many more can still follow, less
     ``overlap``.
 
-    A row meets every earlier row of its token in another ``root``.  Pairs whose
+    A row meets every earlier row of its token in another ``root``, or only those of
+    the other ``side`` where a token joins two blocks (:func:`_blocks`).  Pairs whose
     parity maps differ in more bits than similar sets can are passed over too.
     """
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,8 +188,8 @@ def _candidates(percent: int):
         for batch in batches:
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             old = 0 if rest is None else len(rest)
-            token, name, n, place, need, root = (
-                rows[c].to_numpy() for c in ("token", "signature", "n", "place", "need", "root"))
+            token, name, n, place, need, root, side = (
+                rows[c].to_numpy() for c in ("token", "signature", "n", "place", "need", "root", "side"))
             parity = rows[list(PARITY)].to_numpy()
             starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
             group = np.repeat(starts, np.diff(np.append(starts, len(rows))))
@@ -190,10 +199,10 @@ def _candidates(percent: int):
                 right = right[100 * n[right - back] >= percent * n[right]]
                 left, both = right - back, np.minimum(need[right - back], need[right])
                 overlap = -(-percent * (n[left] + n[right]) // (100 + percent))
-                good = ((root[left] != root[right]) & (place[left] < n[left] - overlap + both)
+                good = ((root[left] != root[right]) & ((side[left] + side[right]) % 3 == 0) & (place[left] < n[left] - overlap + both)
                         & (place[right] < n[right] - overlap + both))
                 near = np.flatnonzero(good)
-                apart = np.bitwise_count(parity[left[near]] ^ parity[right[near]]).sum(axis=1, dtype=np.int64)
+                apart = bits_apart(parity[left[near]], parity[right[near]])
                 good = near[apart <= n[left[near]] + n[right[near]] - 2 * overlap[near]]
                 if len(good):
                     x, y = left[good], right[good]
@@ -229,13 +238,37 @@ def _hub_pairs(sets: DataFrame, percent: int) -> DataFrame:
             .mapInPandas(meet, "a bigint, b bigint").where("a <> b").distinct())
 
 
+def _blocks(tokens: DataFrame, common: Column) -> DataFrame:
+    """``tokens`` with a ``side``, those of very common shingles cut into blocks.
+
+    The rows of such a shingle are dealt to blocks by hash.  Every two blocks meet
+    under a token of their own, as sides 1 and 2, and each block meets itself as
+    side 0, so any two rows meet once and no task needs the whole shingle.  Where
+    all rows are linked already, none has to meet another and all are left out.
+    """
+    crowded = tokens.where(common).groupBy("token").agg(
+        F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("open")).where(F.col("n") > BLOCK)
+    crowded = settle(crowded.select(
+        F.col("token").alias("__token"), F.when(F.col("open"), F.ceil(F.col("n") / BLOCK)).otherwise(0).alias("__blocks")))
+    touched, clear = split_on_keys(tokens, "token", crowded.withColumnRenamed("__token", "token"))
+    own, other = F.pmod(F.xxhash64("signature"), F.col("__blocks")), F.col("__other")
+    cut = (touched.join(crowded, F.col("token") == F.col("__token"), "left").withColumn("__blocks", F.coalesce("__blocks", F.lit(1)))
+           .where("__blocks > 0")
+           .withColumn("__own", own).withColumn("__other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__blocks") - 1)))
+           .withColumn("side", F.when(other == F.col("__own"), 0).when(other > F.col("__own"), 1).otherwise(2))
+           .withColumn("token", F.when(F.col("__blocks") == 1, F.col("token")).otherwise(
+               F.xxhash64("token", F.least("__own", "__other"), F.greatest("__own", "__other")))))
+    return clear.withColumn("side", F.lit(0)).unionByName(cut.select(*tokens.columns, "side"))
+
+
 def _pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``sets`` whose prefixes allow for enough shared shingles."""
     # common shingles end a prefix; rows of the others need no map, and zeros take no room
     common = F.col("place") >= F.size("prefix") - F.col("common")
     tokens = (sets.select("*", F.posexplode("prefix").alias("place", "token"))
               .select("signature", F.col("n_shingles").alias("n"), "need", "root", "place", "token",
-                      *[F.when(common, F.col(name)).otherwise(0).alias(name) for name in PARITY]))
+                      *[F.when(common, F.col(name)).otherwise(0).alias(name) for name in PARITY], common.alias("common")))
+    tokens = _blocks(tokens, F.col("common")).drop("common")
     met = (tokens.repartition("token").sortWithinPartitions("token", "n", "signature")
            .mapInPandas(_candidates(percent), "a bigint, b bigint, need int, slack int"))
     return (met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("need").alias("need"), F.min("slack").alias("slack"))

@@ -89,13 +89,17 @@ def test_near_copies_equal_all_pairs(docs, rows):
 
 def test_parity_maps_never_differ_more_than_their_sets():
     rng = np.random.default_rng(3)
-    for size in (1, 40, 900):
+    for size in (1, 5, 40, 900) * 20:
         both, left, right = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (size, size // 3, size // 5))
         maps = [np.array(shingle_join.parity_map(np.append(both, own))) for own in (left, right)]
-        assert np.bitwise_count(maps[0] ^ maps[1]).sum() <= len(left) + len(right)
+        assert shingle_join.bits_apart(*maps) <= len(left) + len(right)
 
 
-def test_near_copies_of_one_text_equal_all_pairs(spark):
+@pytest.mark.parametrize("blocks", [False, True])
+def test_near_copies_of_one_text_equal_all_pairs(spark, monkeypatch, blocks):
+    if blocks:  # no links through hubs, and common shingles in blocks of twenty sets
+        monkeypatch.setattr(shingle_join, "BLOCK", 20)
+        monkeypatch.setattr(shingle_join, "_hub_pairs", lambda sets, _: sets.selectExpr("signature a", "signature b").limit(0))
     # a large group around one text: every copy is close to it, many are not close to each other
     rng = random.Random(8)
     base = [f"word{n}" for n in range(150)]
