@@ -1,9 +1,13 @@
-"""Main text of web pages, by what a page's elements say and by how its site uses them.
+"""Main text of web pages, by a tree of how each site lays out and fills its pages.
+
+The pages of a host are merged into one tree of elements.  What an element says
+varies from page to page or is the same everywhere, and so does the choice of its
+parts; normalised entropies over the different pages of a site measure both
+(copies of a page say nothing about its frame).  Importance is passed up: a branch
+matters as far as the text below it or its layout varies.  Branches that do not
+matter are the site's frame and are removed from every page, with the few changing
+words in them, such as a date in a menu.  A fixed heading inside a varying text stays.
 
-The pages of a host are merged into one tree of element paths.  An element whose
-text varies from page to page matters; one that says the same everywhere is part
-of the site's frame.  Normalised entropy of an element's texts measures that,
-over the different pages of a site: copies of a page say nothing about its frame.
 Elements that name themselves as navigation, adverts, comments and the like are
 removed without asking the site, and so is everything outside an article.  A name
 alone does not remove what holds the article: layout wrappers have such names too.
@@ -17,16 +21,22 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.tables import settle, split_on_keys
 from blotter.llm.url_templates import url_host
 from blotter.sources.tables import read_table
 
-#: An element is judged from this many different pages of a host on, and removed below this entropy.
+#: A branch is judged from this many different pages of a host on, and removed below this importance.
 LEAST_PAGES = 10
-LEAST_ENTROPY = 0.2
+LEAST_IMPORTANCE = 0.2
+#: Varying characters that make a branch matter fully, however much fixed text surrounds them.
+ENOUGH_CHARS = 100.0
+#: Last steps of element paths: headings and labels, the heading of a page, and elements around whole pages.
+TITLES = r"/(h[1-6]|th|dt|caption|figcaption|summary)(\.[^/]*)?$"
+PAGE_TITLE = r"/h1(\.[^/]*)?$"
+WHOLE_PAGE = r"^$|/(html|body)(\.[^/]*)?$"
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -157,11 +167,8 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     return [(path, text) for path, article, text in parser.blocks if article or not inside]
 
 
-def site_frames(pages: DataFrame) -> DataFrame:
-    """``site, frames``: element paths of each site whose text hardly varies between its different pages.
-
-    ``pages`` has ``site`` (a 64-bit key) and ``html``.
-    """
+def page_elements(pages: DataFrame) -> DataFrame:
+    """``site, page, path, says, chars``: the text of every element of each different page of a site, as a hash."""
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 200):
@@ -179,14 +186,66 @@ def site_frames(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)],
                                                  ["site", "page", "path", "text"])
 
-    said = (pages.select("site", "html").mapInArrow(paths, "site bigint, page bigint, path string, text string")
-            .select("site", "page", "path", F.xxhash64("text").alias("says")).distinct()
-            .groupBy("site", "path", "says").count())
-    spread = said.groupBy("site", "path").agg(
-        F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("held"))
-    entropy = (F.log("n") - F.col("held") / F.col("n")) / F.log("n")
-    return spread.where((F.col("n") >= LEAST_PAGES) & (entropy < LEAST_ENTROPY)).groupBy("site").agg(
-        F.collect_set("path").alias("frames"))
+    return (pages.select("site", "html").mapInArrow(paths, "site bigint, page bigint, path string, text string")
+            .select("site", "page", "path", F.xxhash64("text").alias("says"), F.length("text").alias("chars")).distinct())
+
+
+def branches_of(path: Column) -> Column:
+    """Keys of the branches that an element lies in, from the whole page down to the element itself."""
+    return F.aggregate(F.split(path, "/"), F.array().cast("array<bigint>"), lambda above, step: F.concat(
+        above, F.array(F.xxhash64(F.get(above, F.size(above) - 1), step))))
+
+
+def element_spread(said: DataFrame) -> DataFrame:
+    """The merged tree's elements with text: ``site, path, n, chars, entropy``, ``chars`` summed over ``n`` pages."""
+    texts = said.groupBy("site", "path", "says").agg(F.count("*").alias("same"), F.max("chars").alias("chars"))
+    n, held = F.col("n"), F.col("held")
+    return texts.groupBy("site", "path").agg(
+        F.sum("same").alias("n"), F.sum(F.col("same") * F.log("same")).alias("held"),
+        F.sum(F.col("same") * F.col("chars")).alias("chars")).select(
+        "site", "path", "n", "chars", F.when(n > 1, (F.log(n) - held / n) / F.log(n)).otherwise(1.0).alias("entropy"))
+
+
+def branch_importance(elements: DataFrame, said: DataFrame) -> DataFrame:
+    """``site, branch, pages, varying, importance`` of every branch of the merged trees.
+
+    ``varying`` is the text below a branch weighted by its entropy.  The layout of a
+    branch varies where a page's having one of its elements cannot be foretold.
+    """
+    held_by = (said.select("site", "page", F.explode(branches_of(F.col("path"))).alias("branch")).distinct()
+               .groupBy("site", "branch").agg(F.count("*").alias("pages")))
+    share = F.col("n") / F.col("pages")
+    unsure = F.when(share < 1, -share * F.log2(share) - (1 - share) * F.log2(1 - share)).otherwise(0.0)
+    # a varying heading names its page, short as it is
+    weight = F.when(F.col("path").rlike(PAGE_TITLE), F.greatest("chars", F.col("n") * ENOUGH_CHARS)).otherwise(F.col("chars"))
+    below = elements.withColumn("branch", F.explode(branches_of(F.col("path")))).join(held_by, ["site", "branch"])
+    content = F.col("varying") / F.least("text", F.col("pages") * ENOUGH_CHARS)
+    return (below.groupBy("site", "branch", "pages").agg(
+                F.sum(weight * F.col("entropy")).alias("varying"), F.sum(weight).alias("text"), F.avg(unsure).alias("layout"))
+            .select("site", "branch", "pages", "varying", F.greatest(content, "layout").alias("importance")))
+
+
+def site_frames(pages: DataFrame) -> DataFrame:
+    """``site, frames``: paths of the elements in branches of a site that do not matter.
+
+    ``pages`` has ``site`` (a 64-bit key) and ``html``.  A branch with half of all
+    that varies on a site is never frame.
+    """
+    said = settle(page_elements(pages))
+    elements = settle(element_spread(said))
+    branches = settle(branch_importance(elements, said))
+    whole = branches.where(F.col("branch") == F.xxhash64(F.lit(""))).select("site", F.col("varying").alias("on_site"))
+    frame = branches.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)).join(whole, "site").where(
+        2 * F.col("varying") < F.col("on_site")).select("site", "branch")
+
+    above = F.regexp_replace("path", "/[^/]*$", "")
+    varied = elements.groupBy("site", above.alias("above")).agg(
+        (F.sum(F.col("chars") * F.col("entropy")) / F.sum("chars")).alias("varied"))
+    titles = elements.where(F.col("path").rlike(TITLES) & ~above.rlike(WHOLE_PAGE)).withColumn("above", above).join(
+        varied.where("varied >= 0.5"), ["site", "above"]).select("site", F.element_at(branches_of(F.col("path")), -1).alias("branch"))
+    return (elements.select("site", "path", F.explode(branches_of(F.col("path"))).alias("branch"))
+            .join(frame.join(titles, ["site", "branch"], "left_anti"), ["site", "branch"])
+            .groupBy("site").agg(F.collect_set("path").alias("frames")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:

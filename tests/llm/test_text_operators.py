@@ -298,6 +298,28 @@ def test_main_text_leaves_the_frame_out(spark):
     assert found[3] == "Title 3\nFish & chips 3\nEnd here" and found[90] == found[91] == ""
 
 
+def test_site_tree_removes_frame_without_telling_names(spark):
+    # an invented site: a fixed box with the date of the day, a fixed heading inside the text, a fixed last line
+    page = ('<body><div class="one"><p>All the fish of the northern sea, their weights and their prices, day by day</p><b>{n} May</b></div>'
+            '<div class="two"><h1>Catch {n}</h1><p>Boat {n} came home with {n} boxes</p><h2>Weather</h2><ul><li>Wind {n}</li></ul></div>'
+            '<div class="three">Printed in the harbour</div></body>')
+    pages = [(n, "http://fish.org/", page.replace("{n}", str(n))) for n in range(20)]
+    # the same frame around too few pages to tell
+    pages += [(n, "http://few.org/", page.replace("{n}", str(n))) for n in range(100, 103)]
+    found = {r["page_id"]: r["text"] for r in page_text.main_text(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert all(found[n] == f"Catch {n}\nBoat {n} came home with {n} boxes\nWeather\nWind {n}" for n in range(20))
+    assert all(found[n].startswith("All the fish") and found[n].endswith("harbour") for n in range(100, 103))
+
+
+def test_little_varying_text_among_much_fixed_text_stays(spark):
+    # an invented site whose pages differ in one short line
+    page = f'<body><div class="page"><h1>Lot {{n}}</h1><div class="terms">{"Sold as seen. " * 50}</div></div></body>'
+    pages = [(n, "http://lots.org/", page.replace("{n}", str(n))) for n in range(15)]
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert all(r["text"] == f"Lot {r['page_id']}" for r in found)
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     # invented sites: one of equal pages, one where nine in ten are copies, both under the same frame
     page = '<body><div class="top">Our site</div><article><h1>Title {n}</h1><p>Text {n}</p></article></body>'
