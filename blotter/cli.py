@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from blotter.plans import cities, maintenance, modelling, panel, profiles, refresh
+from blotter.plans import areas, cities, maintenance, modelling, panel, profiles, refresh
 from blotter.streaming import jobs as streaming
 
-MODULES = (cities, panel, profiles, maintenance, modelling, refresh, streaming)
+MODULES = (areas, cities, panel, profiles, maintenance, modelling, refresh, streaming)
 
 
 def find_job(name: str):
