@@ -72,8 +72,8 @@ def _write_full(versions: DataFrame, table: str, batches: set[str], id_col: str,
 
     def write(folder: str) -> None:
         newest = Window.partitionBy(id_col).orderBy(*[order.desc_nulls_last() for order in version_keys(version_col)])
-        marked = versions.distinct().withColumn(LATEST, F.row_number().over(newest) == 1)
-        write_clustered(marked, folder, id_col)
+        write_clustered(versions, folder, id_col, finish=lambda rows: rows.distinct().withColumn(
+            LATEST, F.row_number().over(newest) == 1))
         fs, path = _fs(spark, f"{folder}/batches")
         _write_small_file(fs, path, "\n".join(sorted(batches)))
 
@@ -108,16 +108,19 @@ def _added(spark: SparkSession, added: list[Part], columns: list[str]) -> DataFr
 
 def current(spark: SparkSession, table: str, batches: set[str] | None = None,
             id_col: str = "id", version_col: str = "updated_on") -> DataFrame:
-    """The latest version of every record, over all batches or the named ones."""
+    """The latest version of every record, over all batches or the named ones.
+
+    Records meet their added versions in one join, which moves only the columns that are used.
+    """
     full, added = _view(spark, table, batches)
     latest = read_clustered(spark, full.path).where(LATEST).drop(LATEST)
     if not added:
         return latest
-    new = _added(spark, added, latest.columns)
-    ids = new.select(id_col).distinct()
-    revised = read_keys(spark, full.path, ids, id_col).where(LATEST).drop(LATEST).unionByName(new)
-    return latest.join(ids, id_col, "left_anti").select(*latest.columns).unionByName(
-        latest_versions(revised, id_col, version_col))
+    new = latest_versions(_added(spark, added, latest.columns), id_col, version_col)
+    new = new.select(F.col(id_col).alias("__id"), F.struct(*version_keys(version_col)).alias("__version"), F.struct(*latest.columns).alias("__new"))
+    newer = F.col("__new").isNotNull() & (F.struct(*version_keys(version_col)) <= F.col("__version"))
+    return latest.join(new, F.col(id_col) == F.col("__id"), "full_outer").select(*[
+        F.when(newer, F.col("__new")[name]).otherwise(F.col(name)).alias(name) for name in latest.columns])
 
 
 def versions(spark: SparkSession, table: str, ids: DataFrame | None = None,

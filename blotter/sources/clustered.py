@@ -10,7 +10,7 @@ A dataset is a folder with ``rows`` (Parquet files in key order) and ``bounds``
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 
 def write_clustered(df: DataFrame, folder: str, key: str, then: str | None = None,
-                    files: int | None = None) -> None:
+                    files: int | None = None, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write ``df`` in order of ``key``, a whole number or a date that is never NULL.
 
     Rows with one key may be very many: ``then`` names a column that spreads them
     over several files.  ``files`` defaults to the session's shuffle partitions.
+    ``finish`` changes the rows once they are dealt out by key: what it groups by
+    the key then needs no shuffle of its own.
     """
     order = [key, then] if then else [key]
     dealt = df.repartitionByRange(files, *order) if files else df.repartitionByRange(*order)
+    dealt = finish(dealt) if finish else dealt
     dealt.sortWithinPartitions(*order).write.mode("errorifexists").parquet(f"{folder}/rows")
     rows = df.sparkSession.read.parquet(f"{folder}/rows")
     place = _number(rows, key)

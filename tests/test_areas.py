@@ -67,3 +67,8 @@ def test_too_few_days_have_no_unique_fit(spark, days):
     features = areas.area_features(areas.area_panel(spark.createDataFrame(rows, "community_area string, date date")))
     assert features.count() == max(days - 30, 0)
     assert not areas.independent(features.where("part = 'train'"), areas.AREA_FEATURES)
+
+
+def test_near_repeats_shuffle_incidents_once(spark, capsys):
+    near_repeats(spark.createDataFrame([], "id bigint, date date, type string, x bigint, y bigint")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

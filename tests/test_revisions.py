@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blotter.operators import revisions
 from blotter.operators.cleaning import latest_versions
 from blotter.plans import maintenance
+from blotter.plans.maintenance import upsert_report_updates
 from blotter.sources.clustered import read_keys, write_clustered
 
 
@@ -102,3 +103,9 @@ def test_only_files_that_can_hold_a_key_are_read(spark, tmp_path):
     hot = rows.withColumn("day", F.lit("2020-02-02").cast("date"))
     write_clustered(hot, str(tmp_path / "one-day"), "day", then="id", files=8)
     assert read_keys(spark, str(tmp_path / "one-day"), hot, "day").count() == 20_000
+
+
+def test_current_records_read_only_the_columns_used(spark, mid_dir, capsys):
+    upsert_report_updates(spark, mid_dir).select("id", "primary_type").explain()
+    stored = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "__latest" in line]
+    assert len(stored) == 1 and "case_number" not in stored[0]
