@@ -3,11 +3,12 @@
 Estimators are built with every parameter set explicitly (MLlib's defaults
 differ from other libraries': 20 trees, depth 5, 32 bins).  Training data is a
 daily table (one row per day), so it is small even when the incident data is
-huge; MLlib still spreads the tree statistics over executors.
+huge; ``gathered`` gives it partitions to match.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +26,9 @@ LAG_LABEL = "count"
 # Names tried, in order, when loading a daily count column.
 COUNT_COLUMN_CANDIDATES = ["crime_count", "count", "daily_count", "value"]
 
+#: Rows of a model's table that one task reads.
+TASK_ROWS = 20_000
+
 
 def feature_check(df: DataFrame, features: Sequence[str] = CALENDAR_FEATURES,
                   label: str = CALENDAR_LABEL) -> list[tuple[str, str, bool]]:
@@ -41,6 +45,17 @@ def require_columns(df: DataFrame, features: Sequence[str] = CALENDAR_FEATURES,
         raise ValueError("missing required columns: " + ", ".join(missing))
 
 
+def gathered(df: DataFrame, order: str) -> DataFrame:
+    """``df`` in as many partitions as its own rows need, each sorted by ``order``.
+
+    A table counted from large exports has a partition for every part of their
+    shuffle.  Fitting trees runs hundreds of stages with a task for each partition,
+    so few rows in many partitions cost time and task results for nothing.  ``df``
+    is read twice and should be persisted.
+    """
+    return df.coalesce(max(1, math.ceil(df.count() / TASK_ROWS))).sortWithinPartitions(order)
+
+
 def resolve_target(df: DataFrame, candidates: Sequence[str] = COUNT_COLUMN_CANDIDATES) -> Column:
     """The first present count column, NULL as 0, truncated toward zero."""
     for name in candidates:

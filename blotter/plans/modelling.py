@@ -52,7 +52,7 @@ def _pipeline(name: str, features, label, train: DataFrame):
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = build_daily_feature_table(spark, tables_dir)
     M.require_columns(table)
-    return table
+    return M.gathered(table, "date")
 
 
 def split_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import models as M
 from blotter.plans import modelling, modelling_sql, refresh, refresh_sql
 from blotter.streaming import jobs as streaming
 from blotter.streaming import jobs_sql as streaming_sql
@@ -123,3 +124,11 @@ def test_damaged_model_gives_error_rows_and_others_carry_on(spark, small_dir):
     rows = modelling.score_dates(spark, folder, dates, ["final", "never-saved"]).collect()
     assert [r["model"] for r in rows] == ["final"] * 2 + ["never-saved"] * 2
     assert all((r["predicted"] is None) == (r["error"] is not None) == (r["model"] == "never-saved") for r in rows)
+
+
+def test_model_tables_have_partitions_for_their_rows(spark):
+    for rows, partitions in ((0, 1), (500, 1), (M.TASK_ROWS + 1, 2)):
+        table = M.gathered(spark.range(rows).repartition(40, "id"), "id")
+        assert table.rdd.getNumPartitions() == partitions and table.count() == rows
+    found = [r["id"] for r in M.gathered(spark.range(500).repartition(40, "id"), "id").collect()]
+    assert found == list(range(500))
