@@ -132,3 +132,7 @@ def test_model_tables_have_partitions_for_their_rows(spark):
         assert table.rdd.getNumPartitions() == partitions and table.count() == rows
     found = [r["id"] for r in M.gathered(spark.range(500).repartition(40, "id"), "id").collect()]
     assert found == list(range(500))
+
+
+def test_scored_days_are_in_one_partition(spark, small_dir):
+    assert modelling._features(spark, small_dir).rdd.getNumPartitions() == 1
