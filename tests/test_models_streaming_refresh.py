@@ -136,3 +136,12 @@ def test_model_tables_have_partitions_for_their_rows(spark):
 
 def test_scored_days_are_in_one_partition(spark, small_dir):
     assert modelling._features(spark, small_dir).rdd.getNumPartitions() == 1
+
+
+def test_forest_does_not_depend_on_partitions_of_its_table(spark):
+    days = spark.range(400).select("id", (F.col("id") % 7).alias("day"), (F.col("id") * 37 % 101).alias("n"))
+    scored = []
+    for partitions in (3, 40):
+        table = M.gathered(days.repartition(partitions, "id"), "id").cache()
+        scored.append(M.forest_pipeline(["id", "day"], "n", trees=5).fit(table).transform(table).select("id", "prediction").collect())
+    assert scored[0] == scored[1]
