@@ -145,3 +145,7 @@ def test_forest_does_not_depend_on_partitions_of_its_table(spark):
         table = M.gathered(days.repartition(partitions, "id"), "id").cache()
         scored.append(M.forest_pipeline(["id", "day"], "n", trees=5).fit(table).transform(table).select("id", "prediction").collect())
     assert scored[0] == scored[1]
+
+
+def test_split_days_are_in_one_partition(spark, small_dir):
+    assert modelling.split_table(spark, small_dir).rdd.getNumPartitions() == 1
