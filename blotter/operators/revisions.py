@@ -167,18 +167,19 @@ def unneeded(spark: SparkSession, table: str) -> list[str]:
 def changes(versions: DataFrame, id_col: str = "id", version_col: str = "updated_on") -> DataFrame:
     """One row per field that differs between a record's version and the one before it.
 
-    ``versions`` may repeat rows.  Records with a single version are told apart by
-    two narrow columns, so that whole rows are compared for revised records only.
+    ``versions`` may repeat rows.  Ordered by all fields, copies stand side by side
+    and differ in nothing, so rows are shuffled just once, to those of their record.
+    A record whose rows share one version time was never revised.
     """
     fields = [name for name in versions.columns if name not in (id_col, version_col)]
-    mark = F.xxhash64(version_col)
-    revised = (versions.groupBy(id_col).agg(F.min(mark).alias("least"), F.max(mark).alias("most"))
-               .where("least < most").select(id_col))
-    order = Window.partitionBy(id_col).orderBy(*[key.asc_nulls_first() for key in version_keys(version_col)])
-    before = F.lag(F.struct(version_col, *fields)).over(order)
-    pairs = versions.join(revised, id_col, "left_semi").distinct().withColumn("__before", before).where("__before IS NOT NULL")
+    order = Window.partitionBy(id_col).orderBy(*[key.asc_nulls_first() for key in version_keys(version_col)], "__now")
+    record = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = versions.where(F.col(id_col).isNotNull()).select(id_col, version_col, F.struct(*fields).alias("__now"))
+    pairs = rows.withColumns({
+        "__before": F.lag("__now").over(order), f"previous_{version_col}": F.lag(version_col).over(order),
+        "__revised": ~F.first(version_col).over(record).eqNullSafe(F.last(version_col).over(record)),
+    }).where("__revised AND __before IS NOT NULL")
     compared = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col("__before")[name].cast("string").alias("old_value"),
-                                  F.col(name).cast("string").alias("new_value")) for name in fields])
+                                  F.col("__now")[name].cast("string").alias("new_value")) for name in fields])
     differing = F.filter(compared, lambda field: ~field["old_value"].eqNullSafe(field["new_value"]))
-    return pairs.select(id_col, version_col, F.col("__before")[version_col].alias(f"previous_{version_col}"),
-                        F.inline(differing))
+    return pairs.select(id_col, version_col, f"previous_{version_col}", F.inline(differing))

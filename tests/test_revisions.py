@@ -109,3 +109,23 @@ def test_current_records_read_only_the_columns_used(spark, mid_dir, capsys):
     upsert_report_updates(spark, mid_dir).select("id", "primary_type").explain()
     stored = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "__latest" in line]
     assert len(stored) == 1 and "case_number" not in stored[0]
+
+
+def test_the_change_log_shuffles_each_row_once(spark, small_dir, capsys):
+    maintenance.record_change_log(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 2
+
+
+def test_the_change_log_passes_over_copies_and_rows_without_a_revision(spark):
+    # Invented records for the test.
+    early, late = "01/02/2020 01:00:00 AM", "01/02/2020 01:00:00 PM"
+    rows = [(1, late, "b", None), (1, early, "a", None), (1, early, "a", None), (1, late, "b", None),  # each version twice
+            (2, None, "a", "x"), (2, "soon", None, "x"), (2, early, None, "y"),  # no time, no readable time
+            (3, early, "a", "x"), (3, early, "b", "x"),  # two rows of one time
+            (None, early, "a", "x"), (None, late, "b", "x"), (4, None, None, None)]
+    found = revisions.changes(spark.createDataFrame(rows, "id bigint, updated_on string, type string, place string"))
+    assert {tuple(row) for row in found.collect()} == {
+        (1, late, early, "type", "a", "b"), (2, "soon", None, "type", "a", None), (2, early, "soon", "place", "x", "y")}
+    assert found.count() == 3
+    assert revisions.changes(spark.createDataFrame([], "id bigint, updated_on string, type string")).count() == 0
