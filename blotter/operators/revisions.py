incremental_daily_refresh: compare only the counted columns of revisions

Symptom: incremental_daily_refresh shuffled ever more as the record table grew: 9 times the input gave 19 times the shuffle.
Evidence: On 0.08 GB it wrote 706 MB of shuffle, on 0.01 GB 38 MB, a growth power of 1.32. To count revised records anew, whole rows of the record table were shuffled once the revised ids were too many to broadcast, although only four columns matter.
Fix: Versions are read, compared and shuffled by the columns that the caller names; taking back the old counts and making the new ones then share one scan and shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1391 -> 1061 s, shuffle 3.66 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.30 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 461 -> 461 MB; at 6 GB of input CPU 6080 -> 4189 s, shuffle 41.95 -> 22.89 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 13.77 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1674 -> 1375 s, shuffle 4.77 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.32 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 663 -> 663 MB.

@@ -124,11 +124,15 @@ def current(spark: SparkSession, table: str, batches: set[str] | None = None,
 
 
 def versions(spark: SparkSession, table: str, ids: DataFrame | None = None,
-             batches: set[str] | None = None, id_col: str = "id") -> DataFrame:
-    """Every different version of all records, or of those in ``ids``, over all batches or the named ones."""
+             batches: set[str] | None = None, id_col: str = "id", columns: list[str] | None = None) -> DataFrame:
+    """Every different version of all records, or of those in ``ids``, over all batches or the named ones.
+
+    With ``columns``, which include the id and the version time, only these are read,
+    compared and shuffled.
+    """
     full, added = _view(spark, table, batches)
     rows = read_clustered(spark, full.path) if ids is None else read_keys(spark, full.path, ids, id_col)
-    rows = rows.drop(LATEST)
+    rows = rows.select(*columns) if columns else rows.drop(LATEST)
     if not added:  # a full part repeats nothing
         return rows
     new = _added(spark, added, rows.columns)

@@ -129,3 +129,18 @@ def test_the_change_log_passes_over_copies_and_rows_without_a_revision(spark):
         (1, late, early, "type", "a", "b"), (2, "soon", None, "type", "a", None), (2, early, "soon", "place", "x", "y")}
     assert found.count() == 3
     assert revisions.changes(spark.createDataFrame([], "id bigint, updated_on string, type string")).count() == 0
+
+
+def _batch_ledger(spark, tables, folder, monkeypatch):
+    """What the ledger adds for a revision export, before it is stored."""
+    base, batches = _batches(spark, tables)
+    revisions.create(base, folder)
+    revisions.add(batches[0], folder, "b0")
+    monkeypatch.setattr(maintenance, "write_once", lambda df, path: df)
+    return maintenance.ledger_part(spark, folder, "unused", {revisions.BASE}, "b0")
+
+
+def test_the_ledger_moves_only_the_columns_it_counts_by(spark, small_dir, tmp_path, monkeypatch, capsys):
+    _batch_ledger(spark, small_dir, str(tmp_path / "records"), monkeypatch).explain()
+    plan = capsys.readouterr().out
+    assert "primary_type" in plan and "case_number" not in plan
