@@ -144,3 +144,24 @@ def test_the_ledger_moves_only_the_columns_it_counts_by(spark, small_dir, tmp_pa
     _batch_ledger(spark, small_dir, str(tmp_path / "records"), monkeypatch).explain()
     plan = capsys.readouterr().out
     assert "primary_type" in plan and "case_number" not in plan
+
+
+def test_the_ledger_reads_revised_records_once(spark, small_dir, tmp_path, monkeypatch, capsys):
+    _batch_ledger(spark, small_dir, str(tmp_path / "records"), monkeypatch).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "primary_type" in line]
+    assert len(scans) == 2  # the known versions and those of the batch
+
+
+def test_the_ledger_of_a_batch_with_odd_rows_equals_a_recount(spark, tmp_path):
+    # Invented records for the test.
+    days = [f"01/0{n}/2020 01:00:00 AM" for n in range(1, 7)]
+    known = [(1, days[1], days[0], "THEFT"), (1, days[3], days[2], "THEFT"), (2, days[1], days[0], "BATTERY"), (3, days[1], "soon", None), (4, days[1], days[0], None)]
+    batch = [(1, days[2], days[1], "BATTERY"),  # comes late, between two known versions
+             (2, days[1], days[0], "BATTERY"), (2, days[4], None, "BATTERY"), (3, "later", days[0], "THEFT"), (5, days[4], days[3], "THEFT")]
+    schema, table, ledger = "id bigint, updated_on string, date string, primary_type string", str(tmp_path / "records"), str(tmp_path / "ledger")
+    old, new = (spark.createDataFrame(rows, schema) for rows in (known, batch + batch[:2]))
+    revisions.create(old, table)
+    revisions.add(new.unionByName(spark.createDataFrame([(None, days[4], days[3], "THEFT")], schema)), table, "b")
+    parts = maintenance.ledger_part(spark, table, ledger, set(), revisions.BASE).unionByName(
+        maintenance.ledger_part(spark, table, ledger, {revisions.BASE}, "b"))
+    assert _rows(maintenance._ledger_total(parts)) == _rows(maintenance.count_changes(old.unionByName(new).distinct()))
